@@ -290,3 +290,19 @@ SELECT l.local_id, coalesce(m.n, 0)::BIGINT AS total_pedidos,
 FROM locales l LEFT JOIN m USING (local_id) LEFT JOIN t USING (local_id)
 """
 )
+
+DURATION_REPORT_PAGE_SQL = (
+    "WITH "
+    + _SPANS_CTE
+    + """,
+s AS (SELECT *, row_number() OVER (ORDER BY tiempo_total_minutos DESC, pedido_id) AS posicion,
+             count(*) OVER () AS total_items
+      FROM durations WHERE local_id = 'LOCAL-001')
+SELECT posicion::BIGINT AS posicion, pedido_id, inicio, fin, tiempo_total_minutos, tiempo_total_horas,
+  total_items::BIGINT AS total_items,
+  CASE WHEN total_items = 0 THEN 1 ELSE ceil(total_items / 100) END::BIGINT AS total_pages,
+  2 < CASE WHEN total_items = 0 THEN 1 ELSE ceil(total_items / 100) END AS has_next,
+  true AS has_prev
+FROM s WHERE posicion BETWEEN 101 AND 200
+"""
+)
