@@ -61,10 +61,9 @@ def callback_order_id(detail: Column) -> Column:
     return F.when(_non_empty(oid), oid).when(_non_empty(pid), pid)
 
 
-def route_events(events: DataFrame) -> DataFrame:
-    """Label each distinct event ``start``, ``callback`` or ``unmatched`` and
-    extract its routing fields; unmatched rows carry NULL fields."""
-    ev = first_delivery(events.select("event_id", "ts", "source", "detail_type", "detail", "llegada"))
+def route_rows(events: DataFrame) -> DataFrame:
+    """Route every row as it comes (no deduplication), keeping ``llegada``;
+    a stateless projection that streaming micro-batches can use directly."""
     d = J.parse("detail")
     obj = J.is_object(d)
     start_id = J.string_value(d, "pedido_id")
@@ -84,7 +83,7 @@ def route_events(events: DataFrame) -> DataFrame:
     route = F.when(is_start, "start").when(is_callback, "callback").otherwise("unmatched")
     status = F.coalesce(J.text_value(d, "status"), F.lit(ACCEPTED))
     actor = F.coalesce(J.text_value(d, "empleado_id"), F.lit("UNKNOWN"))
-    return ev.select(
+    return events.select(
         "event_id",
         "ts",
         route.alias("route"),
@@ -93,9 +92,17 @@ def route_events(events: DataFrame) -> DataFrame:
         "detail_type",
         F.when(is_callback, status).alias("status"),
         F.when(is_callback, actor).alias("empleado_id"),
+        "llegada",
     )
 
 
+def route_events(events: DataFrame) -> DataFrame:
+    """Label each distinct event ``start``, ``callback`` or ``unmatched`` and
+    extract its routing fields; unmatched rows carry NULL fields."""
+    ev = first_delivery(events.select("event_id", "ts", "source", "detail_type", "detail", "llegada"))
+    return route_rows(ev).drop("llegada")
+
+
 def order_created_events(orders: DataFrame) -> DataFrame:
     """One ``CrearPedido`` event per stored order with its store and its
     named lines.  Stored lines carry a product id and a quantity but no
