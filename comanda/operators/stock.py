@@ -8,15 +8,21 @@ ordinary join key that adaptive execution can split.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import distinct_rows
 
+# The fold below runs in Python workers; shipping this module by value means
+# executors need no copy of the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def product_refs(products: DataFrame) -> DataFrame:
     """``(local_id, _ref) -> (producto_id, precio, stock)`` for both ways a

@@ -18,9 +18,11 @@ events not yet behind the watermark.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -37,6 +39,10 @@ from ..operators.lifecycle import (
     TRANSITIONS,
 )
 
+# The state function runs in Python workers; shipping this module by value
+# means executors need no copy of the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = (
     "pedido_id string, seq int, estado_id string, estado string, hora_inicio timestamp, empleado string,"
     " local_id string, retry_count int, causa string, event_id string, marcador boolean"
