@@ -151,8 +151,10 @@ def _user_index(users: DataFrame) -> DataFrame:
 def user_patches(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> DataFrame:
     """Judge profile edits (name, password, role) and list the fields that
     really change, in the order nombre, contrasena, role."""
-    req = with_token_state(requests.where(F.col("ruta") == "users/me:put"), tokens)
-    b = J.parse("cuerpo")
+    req = with_token_state(requests.where(F.col("ruta") == "users/me:put"), tokens).withColumn(
+        "_v", J.parse("cuerpo")
+    )
+    b = F.col("_v")
     obj = J.is_object(b)
     target = normalize_email(F.coalesce(F.when(obj, J.text_value(b, "target")), F.col("_caller")))
     nombre = strip_ws(J.string_value(b, "nombre"))
@@ -209,11 +211,10 @@ def user_rekeys(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> Dat
     ``not_found``, ``bad_email``, ``same``, ``taken`` or ``ok``.  An email is
     taken when another user holds it in the input table or an earlier ok
     request (lower ``seq``) claimed it."""
-    base = requests.where(F.col("ruta") == "users/me:put")
-    b = J.parse("cuerpo")
+    base = requests.where(F.col("ruta") == "users/me:put").withColumn("_v", J.parse("cuerpo"))
+    b = F.col("_v")
     base = base.where(J.is_object(b) & J.present(b, "correo"))
     req = with_token_state(base, tokens)
-    b = J.parse("cuerpo")
     req = req.select(
         "peticion_id",
         "seq",
@@ -258,7 +259,8 @@ def deletion_outcomes(
 ) -> DataFrame:
     """One outcome per delete request: ``missing_key``, ``deleted`` for the
     lowest-``seq`` request naming an existing row, else ``not_found``."""
-    b = J.parse("cuerpo")
+    requests = requests.withColumn("_v", J.parse("cuerpo"))
+    b = F.col("_v")
 
     def key_text(name: str) -> Column:
         return strip_ws(J.text_value(b, name))

@@ -63,35 +63,44 @@ def callback_order_id(detail: Column) -> Column:
 
 def route_rows(events: DataFrame) -> DataFrame:
     """Route every row as it comes (no deduplication), keeping ``llegada``;
-    a stateless projection that streaming micro-batches can use directly."""
-    d = J.parse("detail")
-    obj = J.is_object(d)
-    start_id = J.string_value(d, "pedido_id")
+    a stateless projection that streaming micro-batches can use directly.
+
+    The detail is parsed once into its own column and every field is read
+    from that value (Spark keeps a parse that is used several times in a
+    separate projection instead of repeating it per field).
+    """
+    d = F.col("_d")
+    fields = events.withColumn("_d", J.parse("detail")).select(
+        *events.columns,
+        J.is_object(d).alias("_obj"),
+        J.string_value(d, "pedido_id").alias("_start_id"),
+        callback_order_id(d).alias("_cb_id"),
+        J.text_value(d, "local_id").alias("_local"),
+        F.coalesce(J.text_value(d, "status"), F.lit(ACCEPTED)).alias("_status"),
+        F.coalesce(J.text_value(d, "empleado_id"), F.lit("UNKNOWN")).alias("_actor"),
+    )
     is_start = (
-        obj
+        F.col("_obj")
         & (F.col("source") == START_SOURCE)
         & (F.col("detail_type") == START_TYPE)
-        & _non_empty(start_id)
+        & _non_empty(F.col("_start_id"))
     )
-    cb_id = callback_order_id(d)
     is_callback = (
-        obj
+        F.col("_obj")
         & F.col("source").isin(*CALLBACK_SOURCES)
         & F.col("detail_type").isin(*CALLBACK_TYPES)
-        & cb_id.isNotNull()
+        & F.col("_cb_id").isNotNull()
     )
     route = F.when(is_start, "start").when(is_callback, "callback").otherwise("unmatched")
-    status = F.coalesce(J.text_value(d, "status"), F.lit(ACCEPTED))
-    actor = F.coalesce(J.text_value(d, "empleado_id"), F.lit("UNKNOWN"))
-    return events.select(
+    return fields.select(
         "event_id",
         "ts",
         route.alias("route"),
-        F.when(is_start, start_id).when(is_callback, cb_id).alias("pedido_id"),
-        F.when(is_start, J.text_value(d, "local_id")).alias("local_id"),
+        F.when(is_start, F.col("_start_id")).when(is_callback, F.col("_cb_id")).alias("pedido_id"),
+        F.when(is_start, F.col("_local")).alias("local_id"),
         "detail_type",
-        F.when(is_callback, status).alias("status"),
-        F.when(is_callback, actor).alias("empleado_id"),
+        F.when(is_callback, F.col("_status")).alias("status"),
+        F.when(is_callback, F.col("_actor")).alias("empleado_id"),
         "llegada",
     )
 
@@ -143,7 +152,7 @@ def _split_pair(body: Column, sep: str) -> Column:
     return F.when((pos > 0) & (right != F.lit("")), pair)
 
 
-def parse_queue_body(body: Column) -> Column:
+def parse_queue_body(body: Column, parsed: Column | None = None) -> Column:
     """``(id_pedido, estado)`` of a raw queue message, or NULL on failure.
 
     A JSON object with an ``estado`` key gives the text of ``id_pedido``
@@ -151,7 +160,7 @@ def parse_queue_body(body: Column) -> Column:
     turn: split at its first occurrence, trim both sides, and accept when the
     right side is not empty.
     """
-    v = J.parse(body)
+    v = J.parse(body) if parsed is None else parsed
     from_json = F.when(
         J.is_object(v) & J.present(v, "estado"),
         F.struct(
@@ -163,8 +172,8 @@ def parse_queue_body(body: Column) -> Column:
 
 
 def parse_queue_messages(messages: DataFrame) -> DataFrame:
-    rows = first_message(messages)
-    parsed = rows.withColumn("_p", parse_queue_body(F.col("cuerpo")))
+    rows = first_message(messages).withColumn("_v", J.parse("cuerpo"))
+    parsed = rows.withColumn("_p", parse_queue_body(F.col("cuerpo"), F.col("_v")))
     return parsed.select(
         "mensaje_id",
         F.col("_p.id_pedido").alias("id_pedido"),
@@ -176,7 +185,11 @@ def parse_queue_messages(messages: DataFrame) -> DataFrame:
 def queue_updates(messages: DataFrame) -> DataFrame:
     """Parsed, trimmed state updates with a ``motivo`` for the ones set
     aside (``unparseable`` or ``blank``) and the whole-second start time."""
-    parsed = first_message(messages).withColumn("_p", parse_queue_body(F.col("cuerpo")))
+    parsed = (
+        first_message(messages)
+        .withColumn("_v", J.parse("cuerpo"))
+        .withColumn("_p", parse_queue_body(F.col("cuerpo"), F.col("_v")))
+    )
     pid = strip_ws(F.col("_p.id_pedido"))
     est = strip_ws(F.col("_p.estado"))
     motivo = (
@@ -272,8 +285,8 @@ def state_as_of(callbacks_df: DataFrame, history: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     merged = h.unionByName(c).withColumn("_prev", F.last("_row", ignorenulls=True).over(w))
-    out = merged.where(F.col("_kind") == 0)
-    details = J.parse(F.col("_prev.details"))
+    out = merged.where(F.col("_kind") == 0).withColumn("_details", J.parse(F.col("_prev.details")))
+    details = F.col("_details")
     obj = J.is_object(details)
     return out.select(
         "event_id",
@@ -314,8 +327,10 @@ def action_events(requests: DataFrame) -> DataFrame:
     ``detail`` and stamps ``at`` with the request time.
     """
     routes = [*ACTIONS, GENERIC_ACTION]
-    req = requests.where(F.col("ruta").isin(*routes)).select("peticion_id", "ts", "ruta", "cuerpo")
-    b = J.parse("cuerpo")
+    req = requests.where(F.col("ruta").isin(*routes)).select(
+        "peticion_id", "ts", "ruta", J.parse("cuerpo").alias("_b")
+    )
+    b = F.col("_b")
     ruta = F.col("ruta")
     generic = ruta == GENERIC_ACTION
     staff = ruta.isin(*[r for r, (_, _, emp) in ACTIONS.items() if emp])
