@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.states import RETRY_ACTOR, TERMINAL_STATES
+from ..sources.snapshots import materialize
 from .events import ACCEPTED, REJECTED, route_events
 
 # Waiting state -> the state any routed callback moves it to.
@@ -156,15 +157,19 @@ def _fold_step(timeout_s: int | None, max_retries: int):
 
 
 def _finish(as_of: dt.datetime | None, timeout_s: int | None):
+    """Close the run: fail a still-waiting order whose deadline passed before
+    ``as_of``, then give every row its end (see ``_close_in_array``)."""
+
     def finish(acc: Column) -> Column:
         if as_of is None or timeout_s is None:
-            return acc["rows"]
+            return _close_in_array(acc["rows"])
         deadline = F.timestamp_add("SECOND", F.lit(timeout_s), acc["entered"])
         stalled = ~acc["done"] & (F.lit(as_of).cast("timestamp") > deadline)
-        return F.when(
+        rows = F.when(
             stalled,
             F.concat(acc["rows"], F.array(_row(FAILED, deadline, SYSTEM_ACTOR, acc["retries"], "timeout", None, False))),
         ).otherwise(acc["rows"])
+        return _close_in_array(rows)
 
     return finish
 
@@ -178,9 +183,13 @@ def order_runs(events: DataFrame, as_of: dt.datetime | None = None, max_retries:
     never change an order (unknown order, before its creation, or beyond the
     useful bound) with a ``motivo``.
     """
-    routed = route_events(events)
+    routed = route_events(events).where(F.col("route").isin("start", "callback"))
     if as_of is not None:
         routed = routed.where(F.col("ts") <= F.lit(as_of).cast("timestamp"))
+    # Starts and callbacks both come from the deduplicated log; writing it
+    # once to the shared folder keeps the event-id shuffle from running once
+    # per branch and cuts the lineage for executor loss.
+    routed = materialize(routed, "comanda", "routed")
     starts = (
         routed.where(F.col("route") == "start")
         .groupBy("pedido_id")
@@ -230,13 +239,17 @@ def fold_runs(
         "local_id",
         F.aggregate("callbacks", init, _fold_step(timeout_s, max_retries), _finish(as_of, timeout_s)).alias("_rows"),
     )
-    rows = folded.select("pedido_id", "local_id", F.posexplode("_rows").alias("_i", "_r"))
+    # A run always holds its create row, so the outer form yields the same
+    # rows; it also keeps Spark from adding a size() filter that would
+    # evaluate the fold a second time.
+    rows = folded.select("pedido_id", "local_id", F.posexplode_outer("_rows").alias("_i", "_r"))
     return rows.select(
         "pedido_id",
         (F.col("_i") + 1).cast("int").alias("seq"),
         F.lpad((F.col("_i") + 1).cast("string"), 4, "0").alias("estado_id"),
         F.col("_r.estado").alias("estado"),
         F.col("_r.hora_inicio").alias("hora_inicio"),
+        F.col("_r.hora_fin").alias("hora_fin"),
         F.col("_r.empleado").alias("empleado"),
         "local_id",
         F.col("_r.retry_count").alias("retry_count"),
@@ -246,10 +259,48 @@ def fold_runs(
     )
 
 
+def _close_in_array(rows: Column) -> Column:
+    """Add ``hora_fin`` to each row of one order's run, looking at the next
+    row of the same array (no sort or window needed): terminal rows and
+    markers end where they start, a row followed by a marker stays open,
+    the newest row stays open, every other row ends where the next begins."""
+
+    def close(r: Column, i: Column) -> Column:
+        nxt = F.try_element_at(rows, i + F.lit(2))
+        fin = (
+            F.when(r["estado"].isin(*TERMINAL_STATES) | r["marcador"], r["hora_inicio"])
+            .when(F.coalesce(nxt["marcador"], F.lit(False)), F.lit(None).cast("timestamp"))
+            .otherwise(nxt["hora_inicio"])
+        )
+        return F.struct(
+            r["estado"].alias("estado"),
+            r["hora_inicio"].alias("hora_inicio"),
+            fin.alias("hora_fin"),
+            r["empleado"].alias("empleado"),
+            r["retry_count"].alias("retry_count"),
+            r["causa"].alias("causa"),
+            r["event_id"].alias("event_id"),
+            r["marcador"].alias("marcador"),
+        )
+
+    return F.transform(rows, close)
+
+
+def _with_details(rows: DataFrame) -> DataFrame:
+    details = F.when(F.col("causa").isNotNull(), F.col("causa")).otherwise(
+        F.to_json(F.struct("local_id", "retry_count"))
+    )
+    return rows.select(
+        "pedido_id", "estado_id", "seq", "estado", "hora_inicio", "hora_fin", "empleado",
+        "local_id", "retry_count", "causa", details.alias("details"), "event_id",
+    )
+
+
 def close_replayed(rows: DataFrame) -> DataFrame:
-    """Add ``hora_fin``: terminal rows and markers end where they start, a
-    row followed by a marker stays open (it was rejected), the newest row
-    stays open, every other row ends where the next begins."""
+    """Add ``hora_fin`` to an appended log of run rows (a stream sink):
+    terminal rows and markers end where they start, a row followed by a
+    marker stays open (it was rejected), the newest row stays open, every
+    other row ends where the next begins."""
     w = Window.partitionBy("pedido_id").orderBy("seq")
     nxt = F.lead("hora_inicio").over(w)
     nxt_marker = F.coalesce(F.lead("marcador").over(w), F.lit(False))
@@ -275,7 +326,7 @@ def replay_lifecycle(
 ) -> DataFrame:
     """The whole state history derived from the event log, as of ``as_of``."""
     runs, _ = order_runs(events, as_of, max_retries)
-    return close_replayed(fold_runs(runs, as_of, timeout_s, max_retries))
+    return _with_details(fold_runs(runs, as_of, timeout_s, max_retries))
 
 
 def ignored_events(

@@ -31,14 +31,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables, as
     named by ``spark.checkpoint.dir``.  Only when the session names none (a
     local session) a private folder is made and registered."""
+    sc = spark.sparkContext
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf)
         return conf.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     path = tempfile.mkdtemp(prefix="comanda-")
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 
@@ -47,6 +50,15 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts, uuid.uuid4().hex])
 
 
+def materialize(df: DataFrame, *parts: str) -> DataFrame:
+    """Write an intermediate result once as Parquet under a fresh folder of
+    the shared folder and read it back: later branches scan the columns they
+    need instead of recomputing the plan, and the lineage ends here."""
+    path = run_dir(df.sparkSession, *parts)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def snapshot_stamp(snapshot_ts: dt.datetime) -> str:
     """``yyyyMMdd_HHmmss`` of the instant in UTC."""
     if snapshot_ts.tzinfo is not None:
