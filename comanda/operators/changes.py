@@ -162,6 +162,7 @@ def user_patches(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> Da
     role = J.string_value(b, "role")
     req = req.select(
         "peticion_id",
+        "seq",
         "resultado",
         "_caller",
         "_caller_rol",
@@ -200,12 +201,47 @@ def user_patches(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> Da
         F.col("_key").alias("correo"),
         "outcome",
         F.when(F.col("outcome").isin("ok", "no_change"), changed).alias("campos_cambiados"),
+        "seq",
         "_new_nombre",
         "_new_pw",
         "_new_role",
     )
 
 
+HEX_SHA256 = r"^[0-9a-f]{64}$"
+
+
+def apply_user_patches(users: DataFrame, judged: DataFrame) -> DataFrame:
+    """The users table after the ok profile edits: one ``role`` column (the
+    legacy ``rol`` folded in), every password stored as SHA-256 hex, and per
+    user and field the edit with the highest ``seq``."""
+    ok = judged.where(F.col("outcome") == "ok")
+    latest = _latest_per_field(
+        ok.withColumnRenamed("correo", "_key"),
+        ["_key"],
+        {
+            "nombre": F.col("_new_nombre"),
+            "contrasena": sha256_hex(F.col("_new_pw")),
+            "role": F.col("_new_role"),
+        },
+        {
+            "nombre": F.col("_new_nombre").isNotNull(),
+            "contrasena": F.col("_new_pw").isNotNull(),
+            "role": F.col("_new_role").isNotNull(),
+        },
+    )
+    base = users.select(
+        "correo",
+        "nombre",
+        F.when(F.col("contrasena").rlike(HEX_SHA256), F.col("contrasena"))
+        .otherwise(sha256_hex(F.col("contrasena")))
+        .alias("contrasena"),
+        effective_role("role", "rol").alias("role"),
+        normalize_email("correo").alias("_key"),
+    )
+    return _apply_latest(base, latest, ["_key"], ["nombre", "contrasena", "role"]).drop("_key")
+
+
 def user_rekeys(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> DataFrame:
     """Judge requests that move the caller to a new email: ``unauthenticated``,
     ``not_found``, ``bad_email``, ``same``, ``taken`` or ``ok``.  An email is

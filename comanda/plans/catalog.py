@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import stock as S
+from ..sources import snapshots as X
+from ..sources.sinks import write_version
 from ..sources.tables import load
 
 
@@ -13,6 +16,21 @@ def order_price_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_decrement(spark: SparkSession, root: str) -> DataFrame:
-    return S.stock_decrement(
-        load(spark, root, "productos"), load(spark, root, "pedidos"), load(spark, root, "historial_estados")
+    """Apply cooked orders' lines to stock and write the new catalog as a
+    new version.  Demands are derived from the input tables each run, so a
+    rerun applies every (order, line) exactly once again from the same
+    starting stock, never on top of its own output."""
+    products = load(spark, root, "productos")
+    outcome = X.materialize(
+        S.stock_decrement(products, load(spark, root, "pedidos"), load(spark, root, "historial_estados")),
+        "comanda",
+        "runs",
     )
+    catalog = (
+        products.dropDuplicates(["local_id", "producto_id"])
+        .drop("stock")
+        .join(outcome.select("local_id", "producto_id", F.col("stock_final").alias("stock")), ["local_id", "producto_id"])
+        .select(*products.columns)
+    )
+    write_version(catalog, f"{X.shared_dir(spark)}/comanda/jobs/stock_decrement/{X.safe_name(root)}", "productos")
+    return outcome

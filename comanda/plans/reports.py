@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import history as H
 from ..operators import kpis as K
 from ..operators import reports as R
+from ..sources import snapshots as X
+from ..sources.sinks import append_new, write_version
 from ..sources.tables import load
 
 # The export time of the dataset: the instant reports treat as "now".
@@ -108,13 +110,42 @@ def timed_out_orders(spark: SparkSession, root: str) -> DataFrame:
     return H.timed_out_orders(load(spark, root, "historial_estados"), EXPORT_TIME)
 
 
+def _job_dir(spark: SparkSession, job: str, root: str) -> str:
+    return f"{X.shared_dir(spark)}/comanda/jobs/{job}/{X.safe_name(root)}"
+
+
 def order_status_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return H.order_status_refresh(load(spark, root, "pedidos"), load(spark, root, "historial_estados"))
+    """Refresh every stored order's estado from its history and write the
+    updated orders table as a new version; returns the per-order changes."""
+    orders = load(spark, root, "pedidos")
+    refreshed = X.materialize(
+        H.order_status_refresh(orders, load(spark, root, "historial_estados")), "comanda", "runs"
+    )
+    updated = (
+        orders.dropDuplicates(["local_id", "pedido_id"])
+        .drop("estado")
+        .join(refreshed.select("local_id", "pedido_id", "estado"), ["local_id", "pedido_id"])
+        .select(*orders.columns)
+    )
+    write_version(updated, _job_dir(spark, "order_status_refresh", root), "pedidos")
+    return refreshed
 
 
 def work_queue_outbox(spark: SparkSession, root: str) -> DataFrame:
-    return H.work_queue_outbox(load(spark, root, "historial_estados"))
+    """Derive the queue messages and append new ones to the outbox,
+    partitioned by queue; returns the messages."""
+    messages = X.materialize(H.work_queue_outbox(load(spark, root, "historial_estados")), "comanda", "runs")
+    keys = ["queue", "order_id", "action", "ts"]
+    append_new(messages, f"{_job_dir(spark, 'work_queue_outbox', root)}/mensajes", keys, partition_by=["queue"])
+    return messages
 
 
 def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
-    return H.notification_outbox(load(spark, root, "historial_estados"), load(spark, root, "pedidos"))
+    """Derive notifications and append new ones to the outbox table."""
+    notes = X.materialize(
+        H.notification_outbox(load(spark, root, "historial_estados"), load(spark, root, "pedidos")),
+        "comanda",
+        "runs",
+    )
+    append_new(notes, f"{_job_dir(spark, 'notification_outbox', root)}/notificaciones", ["pedido_id", "tipo"])
+    return notes

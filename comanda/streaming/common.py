@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..sources.sinks import path_exists
+
+__all__ = ["keys_in", "path_exists", "run_until_idle", "table_stream"]
+
 
 def table_stream(
     spark: SparkSession,
@@ -23,14 +27,6 @@ def table_stream(
     return reader.parquet(folder)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def keys_in(spark: SparkSession, path: str, *cols: str) -> DataFrame | None:
     """The key columns already written to a Parquet sink, or None when the
     sink does not exist yet."""
