@@ -65,3 +65,16 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end, floored (exact for negatives too)."""
     micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))
     return ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("bigint")
+
+
+def spread_missing_key(key: Column | str, row_id: Column | str) -> Column:
+    """A join key for the probe side of a left join that sends rows without
+    a key (NULL or empty) to many partitions instead of one.
+
+    Such rows can match nothing, so replacing their key with a per-row value
+    that no real key can equal (it starts with a NUL character) leaves the
+    join result unchanged while removing the hot NULL partition.
+    """
+    k = _col(key)
+    spread = F.concat(F.lit("\u0000"), _col(row_id).cast("string"))
+    return F.when(F.coalesce(k == F.lit(""), F.lit(True)), spread).otherwise(k)

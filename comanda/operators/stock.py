@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import spread_missing_key
 from ..sources.tables import distinct_rows
 
 # The fold below runs in Python workers; shipping this module by value means
@@ -64,7 +65,10 @@ def _order_lines(orders: DataFrame) -> DataFrame:
 def order_price_check(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Recompute each order's total from its own store's catalog prices and
     compare it with the stored total."""
-    lines = _order_lines(orders).join(product_refs(products), ["local_id", "_ref"], "left")
+    lines = _order_lines(orders).withColumn(
+        "_ref", spread_missing_key("_ref", F.concat_ws("|", "pedido_id", F.coalesce(F.col("p"), F.lit(0))))
+    )
+    lines = lines.join(product_refs(products), ["local_id", "_ref"], "left")
     priced = F.col("_pid").isNotNull() & F.col("cantidad").isNotNull()
     out = lines.groupBy("local_id", "pedido_id", "costo").agg(
         F.sum(F.when(priced, F.col("_precio") * F.col("cantidad"))).alias("_sum"),
