@@ -39,11 +39,15 @@ def is_marker(empleado: Column | str = "empleado") -> Column:
 def distinct_history_by_order(history: DataFrame) -> DataFrame:
     """Deduplicate history rows, leaving the data hash-partitioned by order.
 
-    Hash partitioning on ``pedido_id`` already clusters every
-    ``(pedido_id, estado_id)`` key, so the deduplication and any later
-    per-order window or aggregate share this single shuffle.
+    Callers project the columns they need, key included; rows equal on the
+    key are copies, so ``distinct`` drops exactly the repeats.  Hash
+    partitioning on ``pedido_id`` already clusters every projected row, so
+    the deduplication and any later per-order window or aggregate share this
+    single shuffle.
     """
-    return history.repartition(ORDER).dropDuplicates([ORDER, "estado_id"])
+    if ORDER not in history.columns or "estado_id" not in history.columns:
+        raise ValueError("the projection of the history must keep its key")
+    return history.repartition(ORDER).distinct()
 
 
 def _first_key() -> list[Column]:
@@ -125,7 +129,8 @@ def history_with_store(history: DataFrame, orders: DataFrame, local_id: str | No
     stores = order_stores(orders)
     if local_id:
         stores = stores.where(F.col("local_id") == F.lit(local_id))
-    rows = distinct_rows(history, "historial_estados")
+    cols = [ORDER, "estado_id", "estado", "hora_inicio", "hora_fin", "empleado"]
+    rows = distinct_rows(history.select(*cols), "historial_estados")
     return rows.join(stores, ORDER, "inner").select(
         "local_id", ORDER, "estado_id", "estado", "hora_inicio", "hora_fin", "empleado"
     )

@@ -358,7 +358,8 @@ def replay_vs_recorded(replayed: DataFrame, recorded: DataFrame) -> DataFrame:
             "pedido_id", F.row_number().over(w).alias("pos"), F.col("estado").alias(label)
         )
 
-    rec = numbered(recorded.where(F.col("empleado").isNotNull()).dropDuplicates(["pedido_id", "estado_id"]), "registrado")
+    workflow = recorded.where(F.col("empleado").isNotNull()).select("pedido_id", "estado_id", "estado", "hora_inicio")
+    rec = numbered(workflow.distinct(), "registrado")
     rep = numbered(replayed, "replay")
     both = rep.join(rec, ["pedido_id", "pos"], "full_outer")
     per_order = both.groupBy("pedido_id").agg(

@@ -28,8 +28,8 @@ def filter_store(df: DataFrame, local_id: str | None = None) -> DataFrame:
 
 
 def orders_of_store(orders: DataFrame, local_id: str | None = None) -> DataFrame:
-    rows = filter_store(distinct_rows(orders, "pedidos"), local_id)
-    return rows.select("local_id", "pedido_id", "correo", "costo", "estado", "created_at")
+    cols = ["local_id", "pedido_id", "correo", "costo", "estado", "created_at"]
+    return filter_store(distinct_rows(orders.select(*cols), "pedidos"), local_id)
 
 
 ORDERS_OF_STORE_SQL = """

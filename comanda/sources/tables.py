@@ -121,11 +121,12 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 def distinct_rows(df: DataFrame, name: str | None = None) -> DataFrame:
     """Count exact repeated rows once.
 
-    For keyed tables the key decides (rows equal on the key are copies), which
-    lets column pruning drop unused columns before the shuffle; other tables
-    deduplicate on every column.
+    Callers project the columns they need first.  For a keyed table the
+    projection must keep the whole key: rows equal on the key are copies, so
+    a plain ``distinct`` over the projected columns drops exactly the
+    repeats, and it plans as a hash aggregate over narrow rows.
     """
     keys = KEYS.get(name) if name else None
-    if keys and all(k in df.columns for k in keys):
-        return df.dropDuplicates(list(keys))
-    return df.dropDuplicates()
+    if keys and not all(k in df.columns for k in keys):
+        raise ValueError(f"the projection of {name} must keep its key {keys}")
+    return df.distinct()
