@@ -463,3 +463,59 @@ FROM m WHERE rn = 1
 """
 )
 
+
+ORDER_CREATED_EVENTS_SQL = """
+SELECT DISTINCT pedido_id, local_id, 'fonda.pedidos' AS source, 'CrearPedido' AS detail_type,
+  []::STRUCT(nombre VARCHAR, cantidad INTEGER)[] AS productos
+FROM pedidos
+"""
+
+# Queue bodies: a JSON object with an estado key, else the first separator of
+# ',', '|', ':', ';' (in that order) whose trimmed right side is not empty.
+_QUEUE_PARSE = r"""
+m AS (SELECT mensaje_id, arg_min(recibido, recibido) AS recibido, arg_min(cuerpo, recibido) AS cuerpo
+      FROM mensajes_cola GROUP BY mensaje_id),
+j AS (SELECT *, try_cast(cuerpo AS JSON) AS v FROM m),
+s AS (SELECT *,
+  strpos(cuerpo, ',') AS p1, strpos(cuerpo, '|') AS p2, strpos(cuerpo, ':') AS p3, strpos(cuerpo, ';') AS p4
+  FROM j),
+t AS (SELECT *,
+  regexp_replace(substr(cuerpo, p1 + 1), '^\s+|\s+$', '', 'g') AS r1,
+  regexp_replace(substr(cuerpo, p2 + 1), '^\s+|\s+$', '', 'g') AS r2,
+  regexp_replace(substr(cuerpo, p3 + 1), '^\s+|\s+$', '', 'g') AS r3,
+  regexp_replace(substr(cuerpo, p4 + 1), '^\s+|\s+$', '', 'g') AS r4
+  FROM s),
+parsed AS (SELECT mensaje_id, recibido, CASE
+  WHEN json_type(v) = 'OBJECT' AND json_exists(v, '$.estado')
+    THEN {'id_pedido': coalesce(json_extract_string(v, '$.id_pedido'), ''), 'estado': json_extract_string(v, '$.estado')}
+  WHEN p1 > 0 AND r1 <> '' THEN {'id_pedido': regexp_replace(substr(cuerpo, 1, p1 - 1), '^\s+|\s+$', '', 'g'), 'estado': r1}
+  WHEN p2 > 0 AND r2 <> '' THEN {'id_pedido': regexp_replace(substr(cuerpo, 1, p2 - 1), '^\s+|\s+$', '', 'g'), 'estado': r2}
+  WHEN p3 > 0 AND r3 <> '' THEN {'id_pedido': regexp_replace(substr(cuerpo, 1, p3 - 1), '^\s+|\s+$', '', 'g'), 'estado': r3}
+  WHEN p4 > 0 AND r4 <> '' THEN {'id_pedido': regexp_replace(substr(cuerpo, 1, p4 - 1), '^\s+|\s+$', '', 'g'), 'estado': r4}
+  END AS pr FROM t)
+"""
+
+PARSE_QUEUE_MESSAGES_SQL = (
+    "WITH "
+    + _QUEUE_PARSE
+    + """
+SELECT mensaje_id, pr.id_pedido AS id_pedido, pr.estado AS estado, pr IS NOT NULL AS valido FROM parsed
+"""
+)
+
+QUEUE_STATE_LOG_SQL = (
+    "WITH "
+    + _QUEUE_PARSE
+    + r""",
+k AS (SELECT mensaje_id,
+   regexp_replace(pr.id_pedido, '^\s+|\s+$', '', 'g') AS id_pedido,
+   regexp_replace(pr.estado, '^\s+|\s+$', '', 'g') AS estado,
+   date_trunc('second', recibido) AS hora_inicio
+   FROM parsed WHERE pr IS NOT NULL),
+g AS (SELECT * FROM k WHERE coalesce(id_pedido, '') <> '' AND coalesce(estado, '') <> '')
+SELECT mensaje_id, id_pedido, estado, hora_inicio,
+  CASE WHEN estado IN ('recibido', 'fallido') THEN hora_inicio
+       ELSE lead(hora_inicio) OVER (PARTITION BY id_pedido ORDER BY hora_inicio, mensaje_id) END AS hora_fin
+FROM g
+"""
+)

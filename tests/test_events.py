@@ -16,6 +16,9 @@ CASES = [
     (P.route_events, E.ROUTE_EVENTS_SQL),
     (P.late_arrivals, E.LATE_ARRIVALS_SQL),
     (P.state_as_of_event, E.STATE_AS_OF_EVENT_SQL),
+    (P.order_created_events, E.ORDER_CREATED_EVENTS_SQL),
+    (P.parse_queue_messages, E.PARSE_QUEUE_MESSAGES_SQL),
+    (P.queue_state_log, E.QUEUE_STATE_LOG_SQL),
 ]
 
 
