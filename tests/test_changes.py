@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import json
+import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from comanda.operators import changes as C
 from comanda.operators import intake as I
+from comanda.plans import changes as P
+
+from .oracle import assert_same
 
 REQ = "peticion_id string, seq bigint, ts timestamp, ruta string, authorization string, cuerpo string"
 TOK = "token string, user_id string, rol string, expires string"
@@ -54,8 +60,6 @@ def _product(**kw):
     body = {"local_id": "L1", "nombre": "Sopa  Única!", "precio": 10, "categoria": "Express", "stock": 3,
             "imagen_b64": f"data:image/png;base64,{PNG}", "file_type": " PNG "}
     body.update(kw)
-    import json
-
     return json.dumps({k: v for k, v in body.items() if v is not ...})
 
 
@@ -148,3 +152,16 @@ def test_image_locations(spark):
     df = spark.createDataFrame([(u,) for u, _ in urls], "u string")
     got = [r.loc for r in df.select(C.image_location(F.col("u")).alias("loc")).collect()]
     assert [tuple(g) if g else None for g in got] == [w for _, w in urls]
+
+
+SQL_CASES = [
+    (P.user_signup_intake, I.USER_SIGNUP_INTAKE_SQL),
+    (P.employee_signup_intake, I.EMPLOYEE_SIGNUP_INTAKE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_intakes_match_sql(spark, sf001, odd, job, sql):
+    assert_same(job(spark, sf001), sf001, sql)
+    if os.path.isdir(odd):
+        assert_same(job(spark, odd), odd, sql)
