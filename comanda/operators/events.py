@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..functions import jsonfields as J
 from ..functions.text import seconds_between, strip_ws
 from ..sources.tables import distinct_rows
-from .ranking import running_max_before
+from .ranking import next_within, running_max_before
 
 NAMESPACE = "fonda"
 START_SOURCE = f"{NAMESPACE}.pedidos"
@@ -209,12 +209,14 @@ def queue_updates(messages: DataFrame) -> DataFrame:
 
 def close_state_log(log: DataFrame) -> DataFrame:
     """End each logged state where the order's next one begins; terminal
-    states end at their own start and the last other state stays open."""
-    w = Window.partitionBy("id_pedido").orderBy("hora_inicio", "mensaje_id")
+    states end at their own start and the last other state stays open.  The
+    next state is found over range partitions, so one busy order never lands
+    whole in one task."""
+    nxt = next_within(log, ["id_pedido"], ["hora_inicio", "mensaje_id"], ["hora_inicio"])
     fin = F.when(F.col("estado").isin("recibido", "fallido"), F.col("hora_inicio")).otherwise(
-        F.lead("hora_inicio").over(w)
+        F.col("_next_hora_inicio")
     )
-    return log.select("mensaje_id", "id_pedido", "estado", "hora_inicio", fin.alias("hora_fin"))
+    return nxt.select("mensaje_id", "id_pedido", "estado", "hora_inicio", fin.alias("hora_fin"))
 
 
 def queue_state_log(messages: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from ..functions.states import (
 )
 from ..functions.text import minutes_between
 from ..sources.tables import distinct_rows
+from .ranking import next_within
 
 ORDER = "pedido_id"
 
@@ -142,19 +143,17 @@ def close_intervals(history: DataFrame) -> DataFrame:
     Terminal visits and retry markers end where they start; a visit followed
     by a retry marker stays open (it was rejected); the last visit stays open
     unless it is terminal or a marker.  The stored ``hora_fin`` is ignored.
+    The next visit is found over range partitions, so even an order with a
+    huge history is split across tasks.
     """
-    rows = distinct_history_by_order(
-        history.select(ORDER, "estado_id", "estado", "hora_inicio", "empleado")
-    )
-    w = Window.partitionBy(ORDER).orderBy("hora_inicio", "estado_id")
-    nxt_start = F.lead("hora_inicio").over(w)
-    nxt_marker = is_marker(F.lead("empleado").over(w))
+    rows = history.select(ORDER, "estado_id", "estado", "hora_inicio", "empleado").distinct()
+    nxt = next_within(rows, [ORDER], ["hora_inicio", "estado_id"], ["hora_inicio", "empleado"])
     fin = (
         F.when(F.col("estado").isin(*TERMINAL_STATES) | is_marker(), F.col("hora_inicio"))
-        .when(nxt_marker, F.lit(None).cast("timestamp"))
-        .otherwise(nxt_start)
+        .when(is_marker("_next_empleado"), F.lit(None).cast("timestamp"))
+        .otherwise(F.col("_next_hora_inicio"))
     )
-    return rows.select(ORDER, "estado_id", "estado", "hora_inicio", fin.alias("hora_fin"))
+    return nxt.select(ORDER, "estado_id", "estado", "hora_inicio", fin.alias("hora_fin"))
 
 
 def intervals_from_durations(steps: DataFrame, orders: DataFrame) -> DataFrame:

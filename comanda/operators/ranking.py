@@ -11,8 +11,9 @@ helpers give the same answers with the work spread over range partitions:
    prefix over the ranges; that table has at most ``n`` rows, a proven size
    bound, so it is broadcast back.
 
-The explicit partition count keeps adaptive execution from coalescing the
-ranges, so every consumer sees the same range indices.
+The numbered rows are written once to the shared folder and read back, so
+every consumer sees the same range indices whatever order the input rows
+arrive in.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.snapshots import materialize
+
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -31,13 +34,21 @@ def _parts(df: DataFrame, parts: int | None) -> int:
 
 
 def _ranged(df: DataFrame, order: list[Column], parts: int | None) -> DataFrame:
+    """The rows with their range index and position inside the range.
+
+    The result is written once to the shared folder and read back: the
+    range boundaries come from sampling, and an input that itself comes out
+    of a shuffle need not arrive in the same order twice, so every consumer
+    must read the same numbered copy.
+    """
     ranged = df.repartitionByRange(_parts(df, parts), *order).sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
-    return ranged.withColumn("_rid", rid).select(
+    numbered = ranged.withColumn("_rid", rid).select(
         "*",
         F.shiftright(F.col("_rid"), _LOCAL_BITS).alias("_range"),
         (F.col("_rid").bitwiseAND(F.lit(_LOCAL_MASK))).alias("_local"),
     ).drop("_rid")
+    return materialize(numbered, "comanda", "ranked")
 
 
 def global_position(df: DataFrame, order: list[Column], name: str = "_pos", parts: int | None = None) -> DataFrame:
@@ -85,3 +96,40 @@ def running_max_before(
     out = local.join(F.broadcast(prior), "_range")
     best = F.greatest(F.col("_inside"), F.col("_prior"))
     return out.withColumn(name, best).drop("_range", "_local", "_inside", "_prior")
+
+
+def next_within(
+    df: DataFrame, groups: list[str], order: list[str], values: list[str], parts: int | None = None
+) -> DataFrame:
+    """Add ``_next_<v>`` for each column in ``values``: the value of the next
+    row of the same group in ``order`` (NULL for a group's last row).
+
+    Rows are range-partitioned by ``groups + order``, so a group holding a
+    third of all rows spans many partitions.  Each partition's piece of a
+    group finds its next rows locally; the last row of a piece takes the
+    first row of the group's following piece, read from a table of one row
+    per (partition, group) piece.
+    """
+    cols = [F.col(c).asc_nulls_first() for c in groups + order]
+    ranked = _ranged(df, cols, parts)
+    piece = Window.partitionBy("_range", *groups).orderBy("_local")
+    local = ranked.select(
+        "*",
+        F.lead("_local").over(piece).isNotNull().alias("_has_next"),
+        *[F.lead(v).over(piece).alias(f"_in_{v}") for v in values],
+    )
+    firsts = ranked.groupBy("_range", *groups).agg(F.min(F.struct("_local", *values)).alias("_first"))
+    after = Window.partitionBy(*groups).orderBy("_range")
+    following = firsts.select(
+        F.col("_range").alias("_f_range"),
+        *[F.col(g).alias(f"_f_{g}") for g in groups],
+        F.lead("_first").over(after).alias("_follow"),
+    )
+    cond = [local["_range"] == following["_f_range"]] + [local[g].eqNullSafe(following[f"_f_{g}"]) for g in groups]
+    joined = local.join(following, cond, "left")
+    nexts = [
+        F.when(F.col("_has_next"), F.col(f"_in_{v}")).otherwise(F.col(f"_follow.{v}")).alias(f"_next_{v}")
+        for v in values
+    ]
+    keep = [c for c in df.columns]
+    return joined.select(*keep, *nexts)
