@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import jsonfields as J
 from ..functions.text import seconds_between, strip_ws
 from ..sources.tables import distinct_rows
-from .ranking import next_within, running_max_before
+from .ranking import next_within, running_max_before, running_within
 
 NAMESPACE = "fonda"
 START_SOURCE = f"{NAMESPACE}.pedidos"
@@ -257,9 +257,9 @@ def state_as_of(callbacks_df: DataFrame, history: DataFrame) -> DataFrame:
     row's details.
 
     Callbacks and history rows are merged into one time line per order; a
-    running ``last`` that skips callback rows carries the newest history row
-    forward.  At equal times the callback sorts first, so only rows that
-    began strictly earlier are seen.
+    running maximum of the history rows' ``(hora_inicio, estado_id, ...)``
+    carries the newest one forward.  At equal times the callback sorts
+    first, so only rows that began strictly earlier are seen.
     """
     hist = distinct_rows(
         history.select("pedido_id", "estado_id", "estado", "hora_inicio", "details"),
@@ -271,7 +271,7 @@ def state_as_of(callbacks_df: DataFrame, history: DataFrame) -> DataFrame:
         F.lit(1).alias("_kind"),
         F.col("estado_id").alias("_tie"),
         F.lit(None).cast("string").alias("event_id"),
-        F.struct("estado_id", "estado", "details").alias("_row"),
+        F.struct("hora_inicio", "estado_id", "estado", "details").alias("_row"),
     )
     c = callbacks_df.select(
         "pedido_id",
@@ -279,14 +279,16 @@ def state_as_of(callbacks_df: DataFrame, history: DataFrame) -> DataFrame:
         F.lit(0).alias("_kind"),
         F.col("event_id").alias("_tie"),
         "event_id",
-        F.lit(None).cast("struct<estado_id:string,estado:string,details:string>").alias("_row"),
+        F.lit(None)
+        .cast("struct<hora_inicio:timestamp,estado_id:string,estado:string,details:string>")
+        .alias("_row"),
     )
-    w = (
-        Window.partitionBy("pedido_id")
-        .orderBy("_t", "_kind", "_tie")
-        .rowsBetween(Window.unboundedPreceding, 0)
+    # The newest row so far is the greatest (hora_inicio, estado_id) struct
+    # among history rows earlier in the merged time line; the running maximum
+    # is computed over range partitions, so a busy order spans many tasks.
+    merged = running_within(
+        h.unionByName(c), ["pedido_id"], ["_t", "_kind", "_tie"], {"_prev": (F.col("_row"), "max")}
     )
-    merged = h.unionByName(c).withColumn("_prev", F.last("_row", ignorenulls=True).over(w))
     out = merged.where(F.col("_kind") == 0).withColumn("_details", J.parse(F.col("_prev.details")))
     details = F.col("_details")
     obj = J.is_object(details)

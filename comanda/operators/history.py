@@ -26,7 +26,7 @@ from ..functions.states import (
 )
 from ..functions.text import minutes_between
 from ..sources.tables import distinct_rows
-from .ranking import next_within
+from .ranking import next_within, running_within
 
 ORDER = "pedido_id"
 
@@ -161,9 +161,8 @@ def intervals_from_durations(steps: DataFrame, orders: DataFrame) -> DataFrame:
     order's ``created_at``: step 1 starts at creation, each ends ``minutos``
     after it starts and the next starts there."""
     created = orders.select(ORDER, "created_at").distinct()
-    w = Window.partitionBy(ORDER).orderBy("paso").rowsBetween(Window.unboundedPreceding, 0)
-    laid = steps.join(created, ORDER, "inner").withColumn(
-        "_fin", F.sum("minutos").over(w)
+    laid = running_within(
+        steps.join(created, ORDER, "inner"), [ORDER], ["paso"], {"_fin": (F.col("minutos"), "sum")}
     )
     return laid.select(
         ORDER,
@@ -180,15 +179,15 @@ def loader_steps(history: DataFrame) -> DataFrame:
     """Step durations of bulk-loader history (rows without an actor and with
     an end): ``paso`` ranks the order's rows by start, ``minutos`` is each
     visit's whole minutes."""
-    rows = distinct_history_by_order(
-        history.where(F.col("empleado").isNull() & F.col("hora_fin").isNotNull()).select(
-            ORDER, "estado_id", "estado", "hora_inicio", "hora_fin"
-        )
+    rows = (
+        history.where(F.col("empleado").isNull() & F.col("hora_fin").isNotNull())
+        .select(ORDER, "estado_id", "estado", "hora_inicio", "hora_fin")
+        .distinct()
     )
-    w = Window.partitionBy(ORDER).orderBy("hora_inicio", "estado_id")
-    return rows.select(
+    numbered = running_within(rows, [ORDER], ["hora_inicio", "estado_id"], {"paso": (F.lit(1), "sum")})
+    return numbered.select(
         ORDER,
-        F.row_number().over(w).alias("paso"),
+        F.col("paso").cast("int").alias("paso"),
         "estado",
         minutes_between("hora_inicio", "hora_fin").alias("minutos"),
     )
@@ -258,17 +257,17 @@ def order_status_refresh(orders: DataFrame, history: DataFrame) -> DataFrame:
 def work_queue_outbox(history: DataFrame) -> DataFrame:
     """Kitchen and delivery queue messages the workflow sent, derived from the
     workflow's own history rows (rows with an actor)."""
-    rows = distinct_history_by_order(
-        history.where(F.col("empleado").isNotNull()).select(
-            ORDER, "estado_id", "estado", "hora_inicio", "empleado"
-        )
+    rows = (
+        history.where(F.col("empleado").isNotNull())
+        .select(ORDER, "estado_id", "estado", "hora_inicio", "empleado")
+        .distinct()
     )
-    w = Window.partitionBy(ORDER).orderBy("hora_inicio", "estado_id")
     marker = is_marker()
-    ranked = rows.select(
-        "*",
-        F.row_number().over(w).alias("_n"),
-        F.sum(marker.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_retries"),
+    ranked = running_within(
+        rows,
+        [ORDER],
+        ["hora_inicio", "estado_id"],
+        {"_n": (F.lit(1), "sum"), "_retries": (marker.cast("int"), "sum")},
     )
     kitchen_retry = marker & (F.col("estado") == KITCHEN_MARKER_STATE)
     delivery_retry = marker & (F.col("estado") == DELIVERY_MARKER_STATE)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from ..functions.states import RETRY_ACTOR, TERMINAL_STATES
 from ..sources.snapshots import materialize
 from .events import ACCEPTED, REJECTED, route_events
+from .ranking import running_within
 
 # Waiting state -> the state any routed callback moves it to.
 TRANSITIONS = {
@@ -353,10 +354,9 @@ def replay_vs_recorded(replayed: DataFrame, recorded: DataFrame) -> DataFrame:
     actor) of the recorded history take part.
     """
     def numbered(df: DataFrame, label: str) -> DataFrame:
-        w = Window.partitionBy("pedido_id").orderBy("hora_inicio", "estado_id")
-        return df.select(
-            "pedido_id", F.row_number().over(w).alias("pos"), F.col("estado").alias(label)
-        )
+        rows = df.select("pedido_id", "hora_inicio", "estado_id", F.col("estado").alias(label))
+        counted = running_within(rows, ["pedido_id"], ["hora_inicio", "estado_id"], {"pos": (F.lit(1), "sum")})
+        return counted.select("pedido_id", "pos", label)
 
     workflow = recorded.where(F.col("empleado").isNotNull()).select("pedido_id", "estado_id", "estado", "hora_inicio")
     rec = numbered(workflow.distinct(), "registrado")

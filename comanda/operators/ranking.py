@@ -133,3 +133,50 @@ def next_within(
     ]
     keep = [c for c in df.columns]
     return joined.select(*keep, *nexts)
+
+
+def running_within(
+    df: DataFrame,
+    groups: list[str],
+    order: list[str],
+    aggs: dict[str, tuple[Column, str]],
+    parts: int | None = None,
+) -> DataFrame:
+    """Add running aggregates within each group, in ``order``, up to and
+    including each row: ``aggs`` maps an output name to ``(value, "sum")``
+    or ``(value, "max")`` (a max over structs picks the greatest struct).
+
+    As in ``next_within``, rows are range-partitioned so a huge group spans
+    many tasks: each piece of a group aggregates locally, and the totals of
+    the group's earlier pieces (one row per piece) are carried in.
+    """
+    cols = [F.col(c).asc_nulls_first() for c in groups + order]
+    staged = df.select("*", *[value.alias(f"_v_{name}") for name, (value, _) in aggs.items()])
+    ranked = _ranged(staged, cols, parts)
+    fn = {"sum": F.sum, "max": F.max}
+    piece = Window.partitionBy("_range", *groups).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranked.select(
+        "*", *[fn[kind](f"_v_{name}").over(piece).alias(f"_run_{name}") for name, (_, kind) in aggs.items()]
+    )
+    totals = ranked.groupBy("_range", *groups).agg(
+        *[fn[kind](f"_v_{name}").alias(f"_tot_{name}") for name, (_, kind) in aggs.items()]
+    )
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        F.col("_range").alias("_c_range"),
+        *[F.col(g).alias(f"_c_{g}") for g in groups],
+        *[fn[kind](f"_tot_{name}").over(before).alias(f"_carry_{name}") for name, (_, kind) in aggs.items()],
+    )
+    cond = [local["_range"] == carry["_c_range"]] + [local[g].eqNullSafe(carry[f"_c_{g}"]) for g in groups]
+    joined = local.join(carry, cond, "left")
+    outs = []
+    for name, (_, kind) in aggs.items():
+        run, prev = F.col(f"_run_{name}"), F.col(f"_carry_{name}")
+        if kind == "sum":
+            total = F.when(run.isNull() & prev.isNull(), F.lit(None)).otherwise(
+                F.coalesce(run, F.lit(0)) + F.coalesce(prev, F.lit(0))
+            )
+        else:
+            total = F.greatest(run, prev)
+        outs.append(total.alias(name))
+    return joined.select(*df.columns, *outs)
