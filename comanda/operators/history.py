@@ -37,20 +37,6 @@ def is_marker(empleado: Column | str = "empleado") -> Column:
     return c.eqNullSafe(F.lit(RETRY_ACTOR))
 
 
-def distinct_history_by_order(history: DataFrame) -> DataFrame:
-    """Deduplicate history rows, leaving the data hash-partitioned by order.
-
-    Callers project the columns they need, key included; rows equal on the
-    key are copies, so ``distinct`` drops exactly the repeats.  Hash
-    partitioning on ``pedido_id`` already clusters every projected row, so
-    the deduplication and any later per-order window or aggregate share this
-    single shuffle.
-    """
-    if ORDER not in history.columns or "estado_id" not in history.columns:
-        raise ValueError("the projection of the history must keep its key")
-    return history.repartition(ORDER).distinct()
-
-
 def _first_key() -> list[Column]:
     return [F.col("hora_inicio").asc_nulls_last(), F.col("estado_id").asc_nulls_last()]
 
@@ -196,7 +182,9 @@ def loader_steps(history: DataFrame) -> DataFrame:
 def retry_outcomes(history: DataFrame, max_retries: int = 3) -> DataFrame:
     """Kitchen and delivery rejections per order, their shared count and
     whether the budget ran out (the rejection after ``max_retries`` fails)."""
-    rows = distinct_history_by_order(history.select(ORDER, "estado_id", "estado", "empleado"))
+    # distinct hashes whole rows, so a busy order is spread over many tasks;
+    # the per-order counts are then partial aggregates
+    rows = history.select(ORDER, "estado_id", "estado", "empleado").distinct()
     marker = is_marker()
     out = rows.groupBy(ORDER).agg(
         F.count_if(marker & (F.col("estado") == KITCHEN_MARKER_STATE)).alias("rechazos_cocina"),

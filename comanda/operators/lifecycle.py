@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ..functions.states import RETRY_ACTOR, TERMINAL_STATES
 from ..sources.snapshots import materialize
 from .events import ACCEPTED, REJECTED, route_events
-from .ranking import running_within
+from .ranking import next_within, running_within
 
 # Waiting state -> the state any routed callback moves it to.
 TRANSITIONS = {
@@ -302,9 +302,9 @@ def close_replayed(rows: DataFrame) -> DataFrame:
     terminal rows and markers end where they start, a row followed by a
     marker stays open (it was rejected), the newest row stays open, every
     other row ends where the next begins."""
-    w = Window.partitionBy("pedido_id").orderBy("seq")
-    nxt = F.lead("hora_inicio").over(w)
-    nxt_marker = F.coalesce(F.lead("marcador").over(w), F.lit(False))
+    rows = next_within(rows, ["pedido_id"], ["seq"], ["hora_inicio", "marcador"])
+    nxt = F.col("_next_hora_inicio")
+    nxt_marker = F.coalesce(F.col("_next_marcador"), F.lit(False))
     fin = (
         F.when(F.col("estado").isin(*TERMINAL_STATES) | F.col("marcador"), F.col("hora_inicio"))
         .when(nxt_marker, F.lit(None).cast("timestamp"))
