@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comanda.operators import paging as G
 from comanda.operators import reports as R
-from comanda.operators.ranking import global_position, position_within
+from comanda.operators.ranking import global_position, next_within, position_within, running_within
 from comanda.plans import paging as P
 
 from .oracle import assert_same
@@ -96,3 +96,29 @@ def test_order_feed_age_labels(spark):
         "c": ("Hace 5 hrs", 2, 3),
         "d": ("Hace 3 días", 0, 1),
     }
+
+
+def test_next_and_running_within_hot_group(spark):
+    # group "h" holds most rows, so its rows span several range partitions
+    df = spark.range(0, 2000).select(
+        F.when(F.col("id") % 7 == 0, F.lit("c")).otherwise(F.lit("h")).alias("g"),
+        ((F.col("id") * 37) % 2000).alias("k"),
+        (F.col("id") % 5).alias("v"),
+    )
+    rows = sorted((r.g, r.k, r.v) for r in df.collect())
+    want_next, want_sum, want_max = {}, {}, {}
+    for g in ("c", "h"):
+        part = [r for r in rows if r[0] == g]
+        total, best = 0, None
+        for i, (_, k, v) in enumerate(part):
+            want_next[(g, k)] = part[i + 1][1] if i + 1 < len(part) else None
+            total += v
+            best = v if best is None else max(best, v)
+            want_sum[(g, k)], want_max[(g, k)] = total, best
+    got = next_within(df, ["g"], ["k"], ["k"], parts=6).collect()
+    assert {(r.g, r.k): r._next_k for r in got} == want_next
+    ran = running_within(
+        df, ["g"], ["k"], {"s": (F.col("v"), "sum"), "m": (F.col("v"), "max")}, parts=6
+    ).collect()
+    assert {(r.g, r.k): r.s for r in ran} == want_sum
+    assert {(r.g, r.k): r.m for r in ran} == want_max
