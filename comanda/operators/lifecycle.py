@@ -360,7 +360,9 @@ def replay_vs_recorded(replayed: DataFrame, recorded: DataFrame) -> DataFrame:
 
     workflow = recorded.where(F.col("empleado").isNotNull()).select("pedido_id", "estado_id", "estado", "hora_inicio")
     rec = numbered(workflow.distinct(), "registrado")
-    rep = numbered(replayed, "replay")
+    # A replayed run is appended in time order and its estado_id is the
+    # zero-padded seq, so seq already is the position in that order.
+    rep = replayed.select("pedido_id", F.col("seq").cast("long").alias("pos"), F.col("estado").alias("replay"))
     both = rep.join(rec, ["pedido_id", "pos"], "full_outer")
     per_order = both.groupBy("pedido_id").agg(
         F.count("replay").alias("filas_replay"),
