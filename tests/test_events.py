@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import random
 
 import pytest
 
@@ -102,3 +104,39 @@ def test_action_events_rules(spark):
         "fonda.manual", "CocinaCompleta", "o2", None, "RECHAZADO", t)
     assert got["r6"].error == "missing_type"
     assert got["r7"].error == "bad_json"
+
+
+def _expected_queue_parse(body: str):
+    """The queue-message rule stated directly in Python."""
+    try:
+        value = json.loads(body)
+    except ValueError:
+        value = None
+    if isinstance(value, dict) and "estado" in value:
+        return (value.get("id_pedido", ""), value["estado"])
+    for sep in (",", "|", ":", ";"):
+        if sep in body:
+            left, right = body.split(sep, 1)
+            if right.strip():
+                return (left.strip(), right.strip())
+    return None
+
+
+def test_queue_parse_matches_rule_on_random_bodies(spark):
+    rnd = random.Random(11)
+    pieces = ["a", "b7", " ", "\t", ",", "|", ":", ";", "x-1", "", "estado"]
+    bodies = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 7))) for _ in range(300)]
+    for i in range(60):
+        obj = {"id_pedido": f"p{i}", "estado": rnd.choice(["recibido", " en_preparacion ", ""])}
+        if i % 3 == 0:
+            del obj["id_pedido"]
+        if i % 5 == 0:
+            obj = {"id_pedido": f"p{i}"}
+        bodies.append(json.dumps(obj))
+    got = {r.mensaje_id: r for r in E.parse_queue_messages(_messages(spark, bodies)).collect()}
+    for i, body in enumerate(bodies):
+        want = _expected_queue_parse(body)
+        row = got[f"m{i}"]
+        assert row.valido == (want is not None), body
+        if want is not None:
+            assert (row.id_pedido, row.estado) == want, body
