@@ -6,14 +6,17 @@ import base64
 import datetime as dt
 import json
 import os
+import re
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from comanda.operators import changes as C
 from comanda.operators import intake as I
 from comanda.plans import changes as P
+from comanda.sources.tables import load
 
 from .oracle import assert_same
 
@@ -165,3 +168,73 @@ def test_intakes_match_sql(spark, sf001, odd, job, sql):
     assert_same(job(spark, sf001), sf001, sql)
     if os.path.isdir(odd):
         assert_same(job(spark, odd), odd, sql)
+
+
+def _brute_force_deletions(root):
+    """Delete-request outcomes worked out request by request in Python."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+
+    def table(sql):
+        return con.execute(sql.replace("{root}", root)).fetchall()
+
+    def trim(x):
+        return re.sub(r"^\s+|\s+$", "", x) if isinstance(x, str) else None
+
+    def text(v):
+        return v if isinstance(v, str) or v is None else json.dumps(v)
+
+    products = {f"{a}|{b}" for a, b in table("SELECT local_id, producto_id FROM '{root}/productos.parquet'")}
+    staff = {f"{a}|{b}" for a, b in table("SELECT local_id, dni FROM '{root}/empleados.parquet'")}
+    users = {trim(c).lower() for (c,) in table("SELECT correo FROM '{root}/usuarios.parquet'") if c is not None}
+    tokens = {t: (u, e) for t, u, e in table("SELECT token, user_id, expires FROM '{root}/tokens.parquet'")}
+    requests = table(
+        "SELECT peticion_id, seq, ts, ruta, \"authorization\", cuerpo FROM '{root}/peticiones.parquet' "
+        "WHERE ruta IN ('productos/delete', 'users/employee:delete', 'users/me:delete') ORDER BY seq"
+    )
+    taken, out = set(), {}
+    for pid, seq, ts, ruta, auth, cuerpo in requests:
+        try:
+            body = json.loads(cuerpo) if cuerpo is not None else None
+        except ValueError:
+            body = None
+        body = body if isinstance(body, dict) else {}
+        if ruta == "users/me:delete":
+            caller = None
+            tok = re.sub(r"(?i)^bearer\s*", "", trim(auth)) if auth is not None else None
+            if tok and tok in tokens:
+                user, exp = tokens[tok]
+                if exp and re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", exp):
+                    try:
+                        limit = dt.datetime.strptime(exp, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+                        caller = user if ts <= limit else None
+                    except ValueError:
+                        caller = None
+            target = text(body.get("target")) if body.get("target") is not None else caller
+            keys = [trim(target).lower() if target is not None else None]
+            tabla, existing = "usuarios", users
+        else:
+            names = ("local_id", "producto_id") if ruta == "productos/delete" else ("local_id", "dni")
+            keys = [trim(text(body.get(n))) for n in names]
+            tabla, existing = ("productos", products) if ruta == "productos/delete" else ("empleados", staff)
+        if any(k is None or k == "" for k in keys):
+            out[pid] = (tabla, None, "missing_key")
+            continue
+        clave = "|".join(keys)
+        if clave in existing and (tabla, clave) not in taken:
+            taken.add((tabla, clave))
+            out[pid] = (tabla, clave, "deleted")
+        else:
+            out[pid] = (tabla, clave, "not_found")
+    return out
+
+
+def test_deletions_match_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        if not os.path.isdir(root):
+            continue
+        got = {r.peticion_id: (r.tabla, r.clave, r.outcome) for r in C.deletion_outcomes(
+            load(spark, root, "peticiones"), load(spark, root, "productos"), load(spark, root, "empleados"),
+            load(spark, root, "usuarios"), load(spark, root, "tokens"),
+        ).collect()}
+        assert got == _brute_force_deletions(root)
