@@ -238,3 +238,55 @@ def test_deletions_match_brute_force(spark, sf001, odd):
             load(spark, root, "usuarios"), load(spark, root, "tokens"),
         ).collect()}
         assert got == _brute_force_deletions(root)
+
+
+def _brute_force_staff_patches(root):
+    """The staff table after update requests, worked out in Python."""
+    con = duckdb.connect()
+
+    def trim(x):
+        return re.sub(r"^\s+|\s+$", "", x) if isinstance(x, str) else None
+
+    staff = con.execute(f"SELECT local_id, dni, nombre, apellido, role FROM '{root}/empleados.parquet'").fetchall()
+    keys = {(trim(a), trim(b)) for a, b, *_ in staff}
+    requests = con.execute(
+        f"SELECT seq, cuerpo FROM '{root}/peticiones.parquet' WHERE ruta = 'users/employee:put' ORDER BY seq"
+    ).fetchall()
+    latest = {}
+    for seq, cuerpo in requests:
+        try:
+            body = json.loads(cuerpo) if cuerpo is not None else None
+        except ValueError:
+            body = None
+        body = body if isinstance(body, dict) else {}
+
+        def text(v):
+            return v if isinstance(v, str) or v is None else json.dumps(v)
+
+        key = (trim(text(body.get("local_id"))), trim(text(body.get("dni"))))
+        counted = {
+            f: trim(body[f]) for f in ("nombre", "apellido", "role") if isinstance(body.get(f), str) and trim(body[f])
+        }
+        if not key[0] or not key[1] or key not in keys:
+            continue
+        if "role" in counted and counted["role"] not in ("Repartidor", "Cocinero", "Despachador"):
+            continue
+        for f, v in counted.items():
+            latest[(key, f)] = v
+    out = []
+    for local_id, dni, nombre, apellido, role in staff:
+        key = (trim(local_id), trim(dni))
+        values = {"nombre": nombre, "apellido": apellido, "role": role}
+        for f in values:
+            values[f] = latest.get((key, f), values[f])
+        out.append((local_id, dni, values["nombre"], values["apellido"], values["role"]))
+    return sorted(out, key=repr)
+
+
+def test_staff_patches_match_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        if not os.path.isdir(root):
+            continue
+        _, staff = C.employee_patches(load(spark, root, "peticiones"), load(spark, root, "empleados"))
+        got = sorted((tuple(r) for r in staff.select("local_id", "dni", "nombre", "apellido", "role").collect()), key=repr)
+        assert got == _brute_force_staff_patches(root)
