@@ -290,3 +290,71 @@ def test_staff_patches_match_brute_force(spark, sf001, odd):
         _, staff = C.employee_patches(load(spark, root, "peticiones"), load(spark, root, "empleados"))
         got = sorted((tuple(r) for r in staff.select("local_id", "dni", "nombre", "apellido", "role").collect()), key=repr)
         assert got == _brute_force_staff_patches(root)
+
+
+def _valid_caller(tokens, auth, ts):
+    """The token's user when the bearer token is known and not expired at ``ts``."""
+    if auth is None:
+        return None
+    tok = re.sub(r"(?i)^bearer\s*", "", re.sub(r"^\s+|\s+$", "", auth))
+    if not tok or tok not in tokens:
+        return None
+    user, exp = tokens[tok]
+    if not exp or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", exp):
+        return None
+    try:
+        limit = dt.datetime.strptime(exp, "%Y-%m-%d %H:%M:%S").replace(tzinfo=dt.timezone.utc)
+    except ValueError:
+        return None
+    return user if ts <= limit else None
+
+
+def _brute_force_rekeys(root):
+    """Email-move outcomes worked out request by request in Python."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+
+    def norm(x):
+        return re.sub(r"^\s+|\s+$", "", x).lower() if isinstance(x, str) else None
+
+    tokens = {t: (u, e) for t, u, e in con.execute(f"SELECT token, user_id, expires FROM '{root}/tokens.parquet'").fetchall()}
+    users = {norm(c) for (c,) in con.execute(f"SELECT correo FROM '{root}/usuarios.parquet'").fetchall()}
+    requests = con.execute(
+        f"SELECT peticion_id, ts, \"authorization\", cuerpo FROM '{root}/peticiones.parquet' "
+        "WHERE ruta = 'users/me:put' ORDER BY seq"
+    ).fetchall()
+    claimed, out = set(), {}
+    for pid, ts, auth, cuerpo in requests:
+        try:
+            body = json.loads(cuerpo) if cuerpo is not None else None
+        except ValueError:
+            body = None
+        if not isinstance(body, dict) or "correo" not in body:
+            continue
+        value = body["correo"]
+        nuevo = norm(value if isinstance(value, str) or value is None else json.dumps(value))
+        caller = norm(_valid_caller(tokens, auth, ts))
+        if caller is None:
+            outcome = "unauthenticated"
+        elif caller not in users:
+            outcome = "not_found"
+        elif nuevo is None or not re.fullmatch(r"[^@\s]+@[^@\s]+\.[^@\s]+", nuevo):
+            outcome = "bad_email"
+        elif nuevo == caller:
+            outcome = "same"
+        elif nuevo in users or nuevo in claimed:
+            outcome = "taken"
+        else:
+            outcome = "ok"
+            claimed.add(nuevo)
+        out[pid] = (caller, nuevo, outcome)
+    return out
+
+
+def test_rekeys_match_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        if not os.path.isdir(root):
+            continue
+        judged = C.user_rekeys(load(spark, root, "peticiones"), load(spark, root, "usuarios"), load(spark, root, "tokens"))
+        got = {r.peticion_id: (r.correo_anterior, r.nuevo, r.outcome) for r in judged.collect()}
+        assert got == _brute_force_rekeys(root)
