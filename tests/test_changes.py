@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import hashlib
 import json
 import os
 import re
@@ -358,3 +359,77 @@ def test_rekeys_match_brute_force(spark, sf001, odd):
         judged = C.user_rekeys(load(spark, root, "peticiones"), load(spark, root, "usuarios"), load(spark, root, "tokens"))
         got = {r.peticion_id: (r.correo_anterior, r.nuevo, r.outcome) for r in judged.collect()}
         assert got == _brute_force_rekeys(root)
+
+
+def _brute_force_profile_edits(root):
+    """Profile-edit outcomes and changed fields worked out in Python."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+
+    def trim(x):
+        return re.sub(r"^\s+|\s+$", "", x) if isinstance(x, str) else None
+
+    def norm(x):
+        return trim(x).lower() if isinstance(x, str) else None
+
+    tokens = {
+        t: (u, e) for t, u, e in con.execute(f"SELECT token, user_id, expires FROM '{root}/tokens.parquet'").fetchall()
+    }
+    token_roles = {t: r for t, r in con.execute(f"SELECT token, rol FROM '{root}/tokens.parquet'").fetchall()}
+    users = {}
+    for correo, nombre, pw, role, rol in con.execute(
+        f"SELECT correo, nombre, contrasena, role, rol FROM '{root}/usuarios.parquet'"
+    ).fetchall():
+        eff = next((trim(x) for x in (role, rol) if isinstance(x, str) and trim(x)), "Cliente")
+        users.setdefault(norm(correo), (nombre, pw, eff))
+    requests = con.execute(
+        f"SELECT peticion_id, ts, \"authorization\", cuerpo FROM '{root}/peticiones.parquet' WHERE ruta = 'users/me:put'"
+    ).fetchall()
+    out = {}
+    for pid, ts, auth, cuerpo in requests:
+        caller = _valid_caller(tokens, auth, ts)
+        tok = re.sub(r"(?i)^bearer\s*", "", trim(auth)) if auth is not None else None
+        crol = norm(token_roles.get(tok)) if caller is not None else None
+        try:
+            body = json.loads(cuerpo) if cuerpo is not None else None
+        except ValueError:
+            body = None
+        body = body if isinstance(body, dict) else {}
+        raw_target = body.get("target")
+        target = norm(raw_target if isinstance(raw_target, str) else (json.dumps(raw_target) if raw_target is not None else caller))
+        nombre = trim(body["nombre"]) if isinstance(body.get("nombre"), str) and trim(body["nombre"]) else None
+        pw = body["contrasena"] if isinstance(body.get("contrasena"), str) else None
+        role = body.get("role")
+        role = None if role is None else (role if isinstance(role, str) else json.dumps(role))
+        if caller is None:
+            out[pid] = (target, "unauthenticated", None)
+            continue
+        if target not in users:
+            out[pid] = (target, "not_found", None)
+            continue
+        cur_nombre, cur_pw, cur_role = users[target]
+        may = target == norm(caller) or crol == "admin" or (crol == "gerente" and cur_role.lower() == "cliente")
+        if not may or (role is not None and crol != "admin"):
+            out[pid] = (target, "forbidden", None)
+            continue
+        if pw is not None and len(pw) < 6:
+            out[pid] = (target, "bad_password", None)
+            continue
+        changed = []
+        if nombre is not None and nombre != cur_nombre:
+            changed.append("nombre")
+        if pw is not None and hashlib.sha256(pw.encode("utf-8")).hexdigest() != cur_pw:
+            changed.append("contrasena")
+        if role is not None and role.lower() != cur_role.lower():
+            changed.append("role")
+        out[pid] = (target, "ok" if changed else "no_change", changed)
+    return out
+
+
+def test_profile_edits_match_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        if not os.path.isdir(root):
+            continue
+        judged = C.user_patches(load(spark, root, "peticiones"), load(spark, root, "usuarios"), load(spark, root, "tokens"))
+        got = {r.peticion_id: (r.correo, r.outcome, r.campos_cambiados) for r in judged.collect()}
+        assert got == _brute_force_profile_edits(root)
