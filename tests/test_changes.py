@@ -433,3 +433,71 @@ def test_profile_edits_match_brute_force(spark, sf001, odd):
         judged = C.user_patches(load(spark, root, "peticiones"), load(spark, root, "usuarios"), load(spark, root, "tokens"))
         got = {r.peticion_id: (r.correo, r.outcome, r.campos_cambiados) for r in judged.collect()}
         assert got == _brute_force_profile_edits(root)
+
+
+def _brute_force_order_intake(root):
+    """Order-create outcomes worked out request by request in Python."""
+    con = duckdb.connect()
+    tokens = dict(con.execute(f"SELECT token, user_id FROM '{root}/tokens.parquet'").fetchall())
+    requests = con.execute(
+        f"SELECT peticion_id, \"authorization\", cuerpo FROM '{root}/peticiones.parquet' WHERE ruta = 'pedido/create'"
+    ).fetchall()
+
+    def is_int(v):
+        return isinstance(v, int) and not isinstance(v, bool)
+
+    def is_num(v):
+        return (isinstance(v, (int, float)) and not isinstance(v, bool))
+
+    def blank(v):
+        return not isinstance(v, str) or not v.strip()
+
+    def line_ok(line):
+        return (
+            isinstance(line, dict)
+            and isinstance(line.get("producto_id"), str)
+            and len(line["producto_id"]) >= 3
+            and is_int(line.get("cantidad"))
+            and line["cantidad"] >= 1
+        )
+
+    out = {}
+    for pid, auth, cuerpo in requests:
+        try:
+            body = json.loads(cuerpo) if cuerpo is not None else None
+        except ValueError:
+            body = None
+        if not isinstance(body, dict):
+            error = "bad_json"
+        elif not all(k in body for k in ("local_id", "direccion", "costo")):
+            error = "missing_field"
+        elif blank(body["local_id"]):
+            error = "bad_local"
+        elif blank(body["direccion"]):
+            error = "bad_direccion"
+        elif not is_num(body["costo"]) or body["costo"] < 0:
+            error = "bad_costo"
+        elif not isinstance(body.get("productos"), list) or not body["productos"]:
+            error = "bad_productos"
+        elif not all(line_ok(line) for line in body["productos"]):
+            error = "bad_line"
+        else:
+            error = None
+        if error is None:
+            tok = re.sub(r"(?i)^bearer\s*", "", auth.strip()) if auth is not None else None
+            costo = Decimal(str(body["costo"])).quantize(Decimal("0.01"))
+            out[pid] = (None, body["local_id"], tokens.get(tok), costo)
+        else:
+            out[pid] = (error, None, None, None)
+    return out
+
+
+def test_order_intake_matches_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        if not os.path.isdir(root):
+            continue
+        got = {
+            r.peticion_id: (r.error, r.local_id, r.correo, r.costo)
+            for r in I.order_intake(load(spark, root, "peticiones"), load(spark, root, "tokens")).collect()
+        }
+        assert got == _brute_force_order_intake(root)
