@@ -7,6 +7,7 @@ import json
 import os
 import random
 
+import duckdb
 import pytest
 
 from comanda.operators import events as E
@@ -140,3 +141,66 @@ def test_queue_parse_matches_rule_on_random_bodies(spark):
         assert row.valido == (want is not None), body
         if want is not None:
             assert (row.id_pedido, row.estado) == want, body
+
+
+def _brute_force_actions(root):
+    """Action requests turned into bus events, worked out in Python."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    routes = {
+        "empleados/cocina/iniciar": ("fonda.cocina", "EnPreparacion", True),
+        "empleados/cocina/completar": ("fonda.cocina", "CocinaCompleta", True),
+        "empleados/empaque/completar": ("fonda.cocina", "Empaquetado", True),
+        "empleados/delivery/iniciar": ("fonda.delivery", "PedidoEnCamino", True),
+        "empleados/delivery/entregar": ("fonda.delivery", "EntregaDelivery", True),
+        "pedido/confirmar": ("fonda.cliente", "ConfirmarPedidoCliente", False),
+    }
+
+    def text(v):
+        if v is None or isinstance(v, str):
+            return v
+        return json.dumps(v, separators=(",", ":"))
+
+    rows = con.execute(f"SELECT peticion_id, ts, ruta, cuerpo FROM '{root}/peticiones.parquet'").fetchall()
+    out = {}
+    for pid, ts, ruta, cuerpo in rows:
+        if ruta not in routes and ruta != "eventos/trigger":
+            continue
+        try:
+            body = json.loads(cuerpo) if cuerpo is not None else None
+        except ValueError:
+            body = None
+        if not isinstance(body, dict):
+            out[pid] = ("bad_json",) + (None,) * 6
+            continue
+        if ruta == "eventos/trigger":
+            typ = body.get("type")
+            if not isinstance(typ, str) or typ == "":
+                out[pid] = ("missing_type",) + (None,) * 6
+                continue
+            detail = body.get("detail") if isinstance(body.get("detail"), dict) else {}
+            source = text(body.get("source")) or "fonda.manual"
+            status = text(detail.get("status")) or "ACEPTADO"
+            out[pid] = (None, source, typ, text(detail.get("order_id")), text(detail.get("empleado_id")), status,
+                        ts.replace(tzinfo=None))
+            continue
+        source, typ, staff = routes[ruta]
+        order, emp = text(body.get("order_id")), text(body.get("empleado_id"))
+        if not order:
+            out[pid] = ("missing_order",) + (None,) * 6
+        elif staff and not emp:
+            out[pid] = ("missing_employee",) + (None,) * 6
+        else:
+            out[pid] = (None, source, typ, order, emp if (staff or emp) else "CLIENTE", "ACEPTADO", None)
+    return out
+
+
+def test_action_events_match_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        if not os.path.isdir(root):
+            continue
+        got = {
+            r.peticion_id: (r.error, r.source, r.detail_type, r.order_id, r.empleado_id, r.status, r.at)
+            for r in P.action_events(spark, root).collect()
+        }
+        assert got == _brute_force_actions(root)
