@@ -501,3 +501,51 @@ def test_order_intake_matches_brute_force(spark, sf001, odd):
             for r in I.order_intake(load(spark, root, "peticiones"), load(spark, root, "tokens")).collect()
         }
         assert got == _brute_force_order_intake(root)
+
+
+def _brute_force_images(root):
+    """Decoded images, types and storage keys worked out in Python."""
+    con = duckdb.connect()
+    types = {"png": ("image/png", "png"), "image/png": ("image/png", "png"), "jpg": ("image/jpeg", "jpg"),
+             "jpeg": ("image/jpeg", "jpg"), "image/jpg": ("image/jpeg", "jpg"), "image/jpeg": ("image/jpeg", "jpg")}
+
+    def slug(name):
+        dashed = "".join(c if (c.isalpha() or c.isnumeric()) else "-" for c in name.lower())
+        return dashed.strip("-")
+
+    def decode(raw):
+        head = raw.split(",", 1)[0]
+        if "," in raw and "base64" in raw[:64].lower() and ":" in head and ";base64" in head:
+            raw = raw.split(",", 1)[1]
+        payload = re.sub(r"[^A-Za-z0-9+/=]", "", raw)
+        if not re.fullmatch(r"(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?", payload):
+            return None
+        return base64.b64decode(payload)
+
+    out = {}
+    rows = con.execute(f"SELECT peticion_id, cuerpo FROM '{root}/peticiones.parquet' WHERE ruta = 'productos/create'")
+    for pid, cuerpo in rows.fetchall():
+        try:
+            body = json.loads(cuerpo) if cuerpo is not None else None
+        except ValueError:
+            continue
+        if not isinstance(body, dict) or not all(
+            isinstance(body.get(k), str) for k in ("local_id", "nombre", "imagen_b64", "file_type")
+        ):
+            continue
+        mime, ext = types.get(body["file_type"].strip().lower(), (None, None))
+        img = decode(body["imagen_b64"])
+        clave = None if ext is None else f"{body['local_id'].strip()}-{slug(body['nombre'].strip())}.{ext}"
+        out[pid] = (mime, ext, clave, None if img is None else len(img), img)
+    return out
+
+
+def test_image_ingest_matches_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        if not os.path.isdir(root):
+            continue
+        got = {
+            r.peticion_id: (r.mime, r.ext, r.clave, r.bytes, None if r.imagen is None else bytes(r.imagen))
+            for r in P.image_ingest(spark, root).collect()
+        }
+        assert got == _brute_force_images(root)
