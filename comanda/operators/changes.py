@@ -1,7 +1,7 @@
 """Keyed batch changes: patches, email moves and deletions.
 
 Each operator takes a table and a batch of requests and returns the new
-table plus one outcome per request.  Requests are judged against the input
+table plus one outcome per request.  Requests are decided against the input
 table (never against each other's effects, except where a lower ``seq`` wins
 a contested key).  The last value per field is chosen with a ``max`` over a
 ``(seq, value)`` struct, which Spark folds partially in every task, so a
@@ -81,13 +81,13 @@ def product_patches(requests: DataFrame, products: DataFrame) -> tuple[DataFrame
         .when(F.col("_found").isNull(), "not_found")
         .otherwise("ok")
     )
-    judged = j.withColumn("outcome", outcome)
-    ok = judged.where(F.col("outcome") == "ok")
+    decided = j.withColumn("outcome", outcome)
+    ok = decided.where(F.col("outcome") == "ok")
     fields = {f: J.typed_value(F.col("_b"), f, t) for f, t in PRODUCT_PATCH_FIELDS.items()}
     present = {f: J.present(F.col("_b"), f) for f in PRODUCT_PATCH_FIELDS}
     latest = _latest_per_field(ok, ["local_id", "producto_id"], fields, present)
     catalog = _apply_latest(products, latest, ["local_id", "producto_id"], list(PRODUCT_PATCH_FIELDS))
-    return judged.select("peticion_id", "local_id", "producto_id", "outcome"), catalog
+    return decided.select("peticion_id", "local_id", "producto_id", "outcome"), catalog
 
 
 EMPLOYEE_PATCH_FIELDS = ("nombre", "apellido", "role")
@@ -120,8 +120,8 @@ def employee_patches(requests: DataFrame, employees: DataFrame) -> tuple[DataFra
         .when(~any_counted, "no_change")
         .otherwise("ok")
     )
-    judged = j.withColumn("outcome", outcome)
-    ok = judged.where(F.col("outcome") == "ok")
+    decided = j.withColumn("outcome", outcome)
+    ok = decided.where(F.col("outcome") == "ok")
     latest = _latest_per_field(
         ok,
         ["local_id", "dni"],
@@ -131,7 +131,7 @@ def employee_patches(requests: DataFrame, employees: DataFrame) -> tuple[DataFra
     staff = employees.withColumn("_lk", strip_ws("local_id")).withColumn("_dk", strip_ws("dni"))
     latest = latest.withColumnRenamed("local_id", "_lk").withColumnRenamed("dni", "_dk")
     patched = _apply_latest(staff, latest, ["_lk", "_dk"], list(EMPLOYEE_PATCH_FIELDS)).drop("_lk", "_dk")
-    return judged.select("peticion_id", "local_id", "dni", "outcome"), patched
+    return decided.select("peticion_id", "local_id", "dni", "outcome"), patched
 
 
 def _role_is(c: Column, *roles: str) -> Column:
@@ -149,7 +149,7 @@ def _user_index(users: DataFrame) -> DataFrame:
 
 
 def user_patches(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Judge profile edits (name, password, role) and list the fields that
+    """Decide profile edits (name, password, role) and list the fields that
     really change, in the order nombre, contrasena, role."""
     req = with_token_state(requests.where(F.col("ruta") == "users/me:put"), tokens).withColumn(
         "_v", J.parse("cuerpo")
@@ -195,8 +195,8 @@ def user_patches(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> Da
         .when(F.size(changed) == 0, "no_change")
         .otherwise("ok")
     )
-    judged = j.withColumn("outcome", outcome)
-    return judged.select(
+    decided = j.withColumn("outcome", outcome)
+    return decided.select(
         "peticion_id",
         F.col("_key").alias("correo"),
         "outcome",
@@ -211,11 +211,11 @@ def user_patches(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> Da
 HEX_SHA256 = r"^[0-9a-f]{64}$"
 
 
-def apply_user_patches(users: DataFrame, judged: DataFrame) -> DataFrame:
+def apply_user_patches(users: DataFrame, decided: DataFrame) -> DataFrame:
     """The users table after the ok profile edits: one ``role`` column (the
     legacy ``rol`` folded in), every password stored as SHA-256 hex, and per
     user and field the edit with the highest ``seq``."""
-    ok = judged.where(F.col("outcome") == "ok")
+    ok = decided.where(F.col("outcome") == "ok")
     latest = _latest_per_field(
         ok.withColumnRenamed("correo", "_key"),
         ["_key"],
@@ -243,7 +243,7 @@ def apply_user_patches(users: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def user_rekeys(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Judge requests that move the caller to a new email: ``unauthenticated``,
+    """Decide requests that move the caller to a new email: ``unauthenticated``,
     ``not_found``, ``bad_email``, ``same``, ``taken`` or ``ok``.  An email is
     taken when another user holds it in the input table or an earlier ok
     request (lower ``seq``) claimed it."""
@@ -268,10 +268,10 @@ def user_rekeys(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> Dat
         .when(F.col("nuevo") == F.col("_key"), "same")
         .when(F.col("_held").isNotNull(), "taken")
     )
-    judged = j.withColumn("_pre", pre)
-    candidates = judged.where(F.col("_pre").isNull())
+    decided = j.withColumn("_pre", pre)
+    candidates = decided.where(F.col("_pre").isNull())
     first = candidates.groupBy("nuevo").agg(F.min("seq").alias("_first"))
-    out = judged.join(first, "nuevo", "left")
+    out = decided.join(first, "nuevo", "left")
     outcome = F.coalesce(F.col("_pre"), F.when(F.col("seq") == F.col("_first"), "ok").otherwise("taken"))
     return out.select("peticion_id", "seq", F.col("_key").alias("correo_anterior"), "nuevo", outcome.alias("outcome"))
 

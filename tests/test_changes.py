@@ -356,8 +356,8 @@ def test_rekeys_match_brute_force(spark, sf001, odd):
     for root in (sf001, odd):
         if not os.path.isdir(root):
             continue
-        judged = C.user_rekeys(load(spark, root, "peticiones"), load(spark, root, "usuarios"), load(spark, root, "tokens"))
-        got = {r.peticion_id: (r.correo_anterior, r.nuevo, r.outcome) for r in judged.collect()}
+        decided = C.user_rekeys(load(spark, root, "peticiones"), load(spark, root, "usuarios"), load(spark, root, "tokens"))
+        got = {r.peticion_id: (r.correo_anterior, r.nuevo, r.outcome) for r in decided.collect()}
         assert got == _brute_force_rekeys(root)
 
 
@@ -430,8 +430,8 @@ def test_profile_edits_match_brute_force(spark, sf001, odd):
     for root in (sf001, odd):
         if not os.path.isdir(root):
             continue
-        judged = C.user_patches(load(spark, root, "peticiones"), load(spark, root, "usuarios"), load(spark, root, "tokens"))
-        got = {r.peticion_id: (r.correo, r.outcome, r.campos_cambiados) for r in judged.collect()}
+        decided = C.user_patches(load(spark, root, "peticiones"), load(spark, root, "usuarios"), load(spark, root, "tokens"))
+        got = {r.peticion_id: (r.correo, r.outcome, r.campos_cambiados) for r in decided.collect()}
         assert got == _brute_force_profile_edits(root)
 
 

@@ -73,15 +73,15 @@ def test_user_patches_apply_with_one_role_column(spark):
         ],
         REQ,
     )
-    judged = C.user_patches(reqs, users, tokens)
-    outcomes = {r.peticion_id: (r.outcome, r.campos_cambiados) for r in judged.collect()}
+    decided = C.user_patches(reqs, users, tokens)
+    outcomes = {r.peticion_id: (r.outcome, r.campos_cambiados) for r in decided.collect()}
     assert outcomes == {
         "r1": ("ok", ["nombre", "contrasena"]),
         "r2": ("forbidden", None),
         "r3": ("ok", ["role"]),
         "r4": ("bad_password", None),
     }
-    new = {r.correo: r for r in C.apply_user_patches(users, judged).collect()}
+    new = {r.correo: r for r in C.apply_user_patches(users, decided).collect()}
     assert new["ana@x.io"].nombre == "Ana María" and new["ana@x.io"].role == "Gerente"
     assert len(new["ana@x.io"].contrasena) == 64 and new["adm@x.io"].contrasena == "a" * 64
-    assert "rol" not in C.apply_user_patches(users, judged).columns
+    assert "rol" not in C.apply_user_patches(users, decided).columns
