@@ -549,3 +549,62 @@ def test_image_ingest_matches_brute_force(spark, sf001, odd):
             for r in P.image_ingest(spark, root).collect()
         }
         assert got == _brute_force_images(root)
+
+
+def _brute_force_product_patches(root):
+    """Product-update outcomes and patched text fields worked out in Python."""
+    con = duckdb.connect()
+
+    def text(v):
+        return v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+    def trim(x):
+        return re.sub(r"^\s+|\s+$", "", x) if isinstance(x, str) else None
+
+    products = con.execute(
+        f"SELECT local_id, producto_id, nombre, descripcion, categoria, imagen_url FROM '{root}/productos.parquet'"
+    ).fetchall()
+    keys = {(a, b) for a, b, *_ in products}
+    rows = con.execute(
+        f"SELECT peticion_id, cuerpo FROM '{root}/peticiones.parquet' WHERE ruta = 'productos/update' ORDER BY seq"
+    ).fetchall()
+    outcomes, latest = {}, {}
+    for pid, cuerpo in rows:
+        try:
+            body = json.loads(cuerpo) if cuerpo is not None else None
+        except ValueError:
+            body = None
+        if not isinstance(body, dict):
+            continue
+        key = (trim(text(body.get("local_id"))), trim(text(body.get("producto_id"))))
+        others = [k for k in body if k not in ("local_id", "producto_id")]
+        if not key[0] or not key[1]:
+            outcomes[pid] = "missing_key"
+        elif not others:
+            outcomes[pid] = "empty_patch"
+        elif key not in keys:
+            outcomes[pid] = "not_found"
+        else:
+            outcomes[pid] = "ok"
+            for f in ("nombre", "descripcion", "categoria", "imagen_url"):
+                if f in body:
+                    latest[(key, f)] = text(body[f])
+    catalog = []
+    for local_id, producto_id, *values in products:
+        fields = dict(zip(("nombre", "descripcion", "categoria", "imagen_url"), values))
+        for f in fields:
+            if ((local_id, producto_id), f) in latest:
+                fields[f] = latest[((local_id, producto_id), f)]
+        catalog.append((local_id, producto_id, *fields.values()))
+    return outcomes, sorted(catalog, key=repr)
+
+
+def test_product_patches_match_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        if not os.path.isdir(root):
+            continue
+        outcomes, catalog = C.product_patches(load(spark, root, "peticiones"), load(spark, root, "productos"))
+        want_outcomes, want_catalog = _brute_force_product_patches(root)
+        assert {r.peticion_id: r.outcome for r in outcomes.collect()} == want_outcomes
+        cols = ["local_id", "producto_id", "nombre", "descripcion", "categoria", "imagen_url"]
+        assert sorted((tuple(r) for r in catalog.select(*cols).collect()), key=repr) == want_catalog
