@@ -9,6 +9,8 @@ import random
 import pytest
 
 from comanda.operators import lifecycle as L
+from comanda.operators.events import route_events
+from comanda.sources.tables import load
 
 T0 = dt.datetime(2025, 9, 1, 12, 0, 0)
 EV = "event_id string, ts timestamp, source string, detail_type string, detail string, llegada timestamp"
@@ -161,3 +163,52 @@ def _walk(cbs, as_of_s, timeout=900, budget=3):
     if estado not in ("recibido", "fallido") and as_of_s > entered + timeout:
         out.append("fallido")
     return out
+
+
+def test_replay_matches_python_rules_on_event_log(spark, sf001):
+    """The replay over the real event log against the rules run in Python."""
+    as_of = dt.datetime(2025, 12, 1)
+    events = load(spark, sf001, "eventos")
+    routed = [r for r in route_events(events).collect() if r.ts <= as_of and r.route in ("start", "callback")]
+    starts, calls = {}, {}
+    for r in routed:
+        if r.route == "start":
+            starts[r.pedido_id] = min(starts.get(r.pedido_id, (r.ts, r.event_id)), (r.ts, r.event_id))
+        else:
+            calls.setdefault(r.pedido_id, []).append((r.ts, r.event_id, r.status))
+    expected, consumed = {}, set()
+    timeout = dt.timedelta(seconds=900)
+    for order, (t0, _) in starts.items():
+        estado, entered, retries, states, done = "procesando", t0, 0, ["procesando"], False
+        for ts, eid, status in sorted(c for c in calls.get(order, []) if c[0] >= t0):
+            if done:
+                break
+            if ts > entered + timeout:
+                states.append("fallido")
+                done = True
+                break
+            consumed.add(eid)
+            if status == "RECHAZADO" and estado in L.REJECTION_MARKERS:
+                retries += 1
+                states.append(L.REJECTION_MARKERS[estado])
+                if retries > 3:
+                    states.append("fallido")
+                    done = True
+                else:
+                    states.append(estado)
+                    entered = ts
+                continue
+            estado = L.TRANSITIONS[estado]
+            entered = ts
+            states.append(estado)
+            done = estado in ("recibido", "fallido")
+        if not done and as_of > entered + timeout:
+            states.append("fallido")
+        expected[order] = states
+    got = {}
+    for r in L.replay_lifecycle(events, as_of).orderBy("pedido_id", "seq").collect():
+        got.setdefault(r.pedido_id, []).append(r.estado)
+    assert got == expected
+    ignored = {r.event_id for r in L.ignored_events(events, as_of).collect()}
+    all_calls = {eid for cs in calls.values() for _, eid, _ in cs}
+    assert ignored == all_calls - consumed
