@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from comanda.operators import changes as C
 from comanda.operators import intake as I
+from comanda.operators.quality import CATEGORIES
 from comanda.plans import changes as P
 from comanda.sources.tables import load
 
@@ -608,3 +609,101 @@ def test_product_patches_match_brute_force(spark, sf001, odd):
         assert {r.peticion_id: r.outcome for r in outcomes.collect()} == want_outcomes
         cols = ["local_id", "producto_id", "nombre", "descripcion", "categoria", "imagen_url"]
         assert sorted((tuple(r) for r in catalog.select(*cols).collect()), key=repr) == want_catalog
+
+
+def _brute_force_product_intake(root):
+    """Product-create outcomes worked out request by request in Python."""
+    con = duckdb.connect()
+    types = {"png": "image/png", "image/png": "image/png", "jpg": "image/jpeg", "jpeg": "image/jpeg",
+             "image/jpg": "image/jpeg", "image/jpeg": "image/jpeg"}
+    exts = {"image/png": "png", "image/jpeg": "jpg"}
+
+    def blank(v):
+        return not isinstance(v, str) or not v.strip()
+
+    def number(v):
+        if isinstance(v, bool):
+            return None
+        if isinstance(v, (int, float)):
+            return Decimal(str(v))
+        if isinstance(v, str):
+            try:
+                float(v.strip())
+                return Decimal(v.strip())
+            except (ValueError, ArithmeticError):
+                return None
+        return None
+
+    def integer(v):
+        if isinstance(v, bool):
+            return None
+        if isinstance(v, int):
+            return v
+        if isinstance(v, str) and re.fullmatch(r"[+-]?\d+", v.strip()):
+            return int(v.strip())
+        return None
+
+    def slug(name):
+        return "".join(c if (c.isalpha() or c.isnumeric()) else "-" for c in name.lower()).strip("-")
+
+    def decode(raw):
+        head = raw.split(",", 1)[0]
+        if "," in raw and "base64" in raw[:64].lower() and ":" in head and ";base64" in head:
+            raw = raw.split(",", 1)[1]
+        payload = re.sub(r"[^A-Za-z0-9+/=]", "", raw)
+        if not re.fullmatch(r"(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?", payload):
+            return None
+        return base64.b64decode(payload)
+
+    fields = ("local_id", "nombre", "precio", "categoria", "stock", "imagen_b64", "file_type")
+    out = {}
+    rows = con.execute(f"SELECT peticion_id, cuerpo FROM '{root}/peticiones.parquet' WHERE ruta = 'productos/create'")
+    for pid, cuerpo in rows.fetchall():
+        try:
+            b = json.loads(cuerpo) if cuerpo is not None else None
+        except ValueError:
+            b = None
+        price = number(b.get("precio")) if isinstance(b, dict) else None
+        stock = integer(b.get("stock")) if isinstance(b, dict) else None
+        mime = types.get(b["file_type"].strip().lower()) if isinstance(b, dict) and isinstance(b.get("file_type"), str) else None
+        if not isinstance(b, dict):
+            error = "bad_json"
+        elif not all(f in b for f in fields):
+            error = "missing_field"
+        elif blank(b["nombre"]):
+            error = "blank_nombre"
+        elif blank(b["local_id"]):
+            error = "blank_local"
+        elif price is None or price < 0:
+            error = "bad_precio"
+        elif b.get("descripcion") is not None and not isinstance(b["descripcion"], str):
+            error = "bad_descripcion"
+        elif b["categoria"] not in CATEGORIES:
+            error = "bad_categoria"
+        elif stock is None or stock < 0:
+            error = "bad_stock"
+        elif blank(b["imagen_b64"]):
+            error = "missing_image"
+        elif mime is None:
+            error = "bad_file_type"
+        elif decode(b["imagen_b64"]) is None:
+            error = "bad_image"
+        else:
+            error = None
+        if error:
+            out[pid] = (error, None, None, None, None, None)
+        else:
+            key = f"{b['local_id'].strip()}-{slug(b['nombre'].strip())}.{exts[mime]}"
+            out[pid] = (None, b["nombre"].strip(), price.quantize(Decimal("0.01")), stock, key, mime)
+    return out
+
+
+def test_product_intake_matches_brute_force(spark, sf001, odd):
+    for root in (sf001, odd):
+        if not os.path.isdir(root):
+            continue
+        got = {
+            r.peticion_id: (r.error, r.nombre, r.precio, r.stock, r.imagen_key, r.mime)
+            for r in I.product_intake(load(spark, root, "peticiones"), load(spark, root, "productos")).collect()
+        }
+        assert got == _brute_force_product_intake(root)
