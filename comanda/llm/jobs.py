@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from comanda.llm.language_model import score_texts
+from comanda.llm.line_quality import learn_quality, score_quality
 from comanda.llm.mixing import mix_to_targets
 from comanda.llm.near_duplicates import near_duplicates
 from comanda.llm.packing import pack_sequences
 from comanda.llm.quality_rules import quality_verdicts
 from comanda.llm.site_lines import drop_site_lines
+from comanda.llm.toxicity import learn_toxicity, score_toxicity
+from comanda.llm.vector_links import linked_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,3 +43,41 @@ def documents_mixed_by_language(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents' tokens in training sequences of at most 1024."""
     return pack_sequences(_table(spark, root, "documents"))
+
+
+def _part(parts: int) -> Column:
+    """The part of ``parts`` that a document belongs to, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0))
+
+
+def _labelled(spark: SparkSession, root: str, label: str, parts: int, held_out: int) -> DataFrame:
+    labels = _table(spark, root, "labels").where(_part(parts) != held_out).select("doc_id", F.col(label).alias("label"))
+    return _table(spark, root, "documents").join(labels.where("label is not null"), "doc_id").select("text", "label")
+
+
+def _verdicts(scored: DataFrame, parts: int, held_out: int) -> DataFrame:
+    return scored.select(
+        "doc_id", (_part(parts) == held_out).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), *(c for c in scored.columns if c not in ("doc_id", "score")))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels."""
+    model = learn_toxicity(_labelled(spark, root, "toxic", 3, 1))
+    return _verdicts(score_toxicity(_table(spark, root, "documents"), model), 3, 1)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by its lines, learned from three quarters of the labels."""
+    model = learn_quality(_labelled(spark, root, "quality", 4, 2))
+    return _verdicts(score_quality(_table(spark, root, "documents"), model), 4, 2)
+
+
+def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more, and what hangs together by them."""
+    return linked_vectors(_table(spark, root, "embeddings"))
+
+
+def document_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    return score_texts(_table(spark, root, "documents"), held_out="crc32(cast(doc_id as string)) % 7 = 2")

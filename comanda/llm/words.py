@@ -11,8 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 
@@ -74,15 +74,15 @@ def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return begins, np.searchsorted(begins, ends)
 
 
-def hash_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the words' n+1 offsets by text."""
+def hash_words(data: np.ndarray, ends: np.ndarray, first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, or of its ``first`` bytes, and the words' n+1 offsets by text."""
     begins, bounds = word_spans(data, ends)
     if not len(begins):
         return np.zeros(0, np.uint64), bounds
     inside = _IN_WORD[data]
     starting = np.zeros(len(data), bool)
     starting[begins] = True
-    letters = _LOWER[data[inside]].astype(np.int64)
+    letters = LOWER[data[inside]].astype(np.int64)
     at = np.flatnonzero(starting[inside])
     length = np.diff(at, append=len(letters))
     place = np.arange(len(letters)) - np.repeat(at, length)
@@ -91,6 +91,8 @@ def hash_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
         spread = _BYTE_AT[letters]
     else:
         spread = mix((letters + 1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    if first is not None:
+        spread = np.where(place < first, spread, np.uint64(0))
     return mix(np.add.reduceat(spread, at)), bounds
 
 
