@@ -1,10 +1,13 @@
 """Log probability of texts by prediction by partial matching.
 
-Words are predicted byte by byte. A trie holds how often each byte followed the
-bytes before it in its word; the longest known context predicts first, and an
-escape leads to the next shorter one, without the bytes that the longer one has
-already ruled out. A word costs the same wherever it stands, so each distinct
-word is coded once. Texts reach the costs of their words by chunks: a chunk
+A word is first predicted by the text so far, and by an escape from that by how
+often all training texts used it. What is held back for unseen words is an escape to predicting it byte by byte: a trie holds
+how often each byte followed the bytes before it in its word; the longest known
+context predicts first, and an escape leads to the next shorter one, without the
+bytes that the longer one has already ruled out.
+
+What the training texts say of a word is the same wherever it stands, so each
+distinct word is coded once. Texts reach the costs of their words by chunks: a chunk
 sends each of its words once, however often its texts use it.
 """
 
@@ -25,6 +28,8 @@ from comanda.sources.snapshots import materialize
 ORDER = 6
 #: A context and byte stay in the trie if they are at least one in so many coded bytes, which bounds the trie.
 RARE = 1 << 20
+#: How much likelier than a new word an escape from the text so far is.
+ESCAPE = 6
 #: The token after each text's last word; no word is empty.
 END = b""
 
@@ -173,13 +178,32 @@ def word_costs(trie: Trie, words: pa.Array) -> np.ndarray:
     return np.add.reduceat(cost, bounds[:-1]) if len(words) else np.zeros(0)
 
 
+def adaptive_cost(words: np.ndarray, chances: np.ndarray, end: float) -> float:
+    """Log10 probability of a text that learns its own words, and of its end.
+
+    ``chances`` are the words' probabilities by the training texts. The escape
+    to them is as likely as a new word has been so far.
+    """
+    order = np.argsort(words, kind="stable")
+    first = np.append(True, words[order][1:] != words[order][:-1])[: len(words)]
+    run = np.flatnonzero(first)
+    before = np.empty(len(words), np.int64)
+    before[order] = np.arange(len(words)) - np.repeat(run, np.diff(run, append=len(words)))
+    kinds = ESCAPE * np.append(0, np.cumsum(before == 0))
+    so_far = np.arange(len(words) + 1)
+    before, chances = np.append(before, 0), np.append(chances, end)
+    mixed = (before + kinds * chances) / np.maximum(1, so_far + kinds)
+    mixed[0] = chances[0]
+    return float(np.log10(np.maximum(mixed, 1e-300)).sum())
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, held_out: str = "false") -> DataFrame:
     """Log10 probability of every whole text, learned from those for which ``held_out`` is not true.
 
     Tokens are lower-cased words, then one end. Returns a row for each row of
     ``docs``: ``id_col``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training texts), ``train_tokens`` (all of those), ``base_score`` (by word
-    counts plus one) and ``score`` (by partial matching). Null, empty and blank
+    counts plus one) and ``score`` (by partial matching, learning on within each text). Null, empty and blank
     texts have the end alone. Ids are passed on as they are, and rows that
     repeat an id count each for itself; other columns are ignored.
     """
@@ -191,8 +215,18 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ends = coded.where("kind = 1 and not held_out").count()
     words = coded.where("kind = 0").select("chunk", "number", "word", "uses")
     counts = materialize(words.groupBy("word").agg(F.sum("uses").alias("uses")), "word_counts")
-    n, v = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count_if(F.col("uses") > 0)).first()
+    n, v, once, twice = counts.agg(
+        F.coalesce(F.sum("uses"), F.lit(0)), *(F.count_if(F.expr(f"uses {c}")) for c in ("> 0", "= 1", "= 2"))).first()
     n, v = n + ends, v + (ends > 0)
+    # What each word's count gives up to the escape, as the words seen once and twice suggest.
+    discount = once / (once + 2 * twice) if once and twice else 0.5
+
+    def blend(uses: np.ndarray, by_bytes: np.ndarray) -> np.ndarray:
+        """Log10 probability of words seen ``uses`` times that the trie gives ``by_bytes``."""
+        if not n:
+            return by_bytes
+        return np.log10((np.maximum(0, uses - discount) + discount * v * 10**by_bytes) / n)
+
     end = spark.createDataFrame([(bytearray(END), ends)], "word binary, uses long")
     follow = counts.where("uses > 0").unionByName(end.where("uses > 0")).mapInArrow(_follow, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     follow = materialize(follow, "followers")
@@ -209,11 +243,11 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 b = whole.slice(i, 50_000)
                 uses = b.column("uses").to_numpy()
                 yield pa.RecordBatch.from_arrays(
-                    [b.column("word"), b.column("uses"), pa.array(np.log10((uses + 1) / (n + v + 1))), pa.array(word_costs(known, b.column("word")))],
+                    [b.column("word"), b.column("uses"), pa.array(np.log10((uses + 1) / (n + v + 1))), pa.array(blend(uses, word_costs(known, b.column("word"))))],
                     ["word", "uses", "base", "cost"])
 
     costs = counts.mapInArrow(cost, "word binary, uses long, base double, cost double")
-    end_base, end_cost = float(np.log10((ends + 1) / (n + v + 1))), float(word_costs(trie, pa.array([END], pa.binary()))[0])
+    end_base, end_cost = float(np.log10((ends + 1) / (n + v + 1))), float(blend(np.array([ends]), word_costs(trie, pa.array([END], pa.binary())))[0])
     nothing = lambda kind: F.lit(None).cast(kind)
     sent = words.drop("uses").join(costs, "word").select(
         "chunk", F.lit(0).cast("long").alias("kind"), "number", (F.col("uses") > 0).alias("known"), "base", "cost",
@@ -222,19 +256,20 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "chunk", "kind", "number", nothing("boolean").alias("known"), nothing("double").alias("base"), nothing("double").alias("cost"), "id", "held_out", "words")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((3, 0))
+        table, chance = np.zeros((3, 0)), np.zeros(0)
         for group in runs(batches, ["chunk", "kind"]):
             if group.column("kind")[0].as_py() == 0:
                 table = np.stack([group.column(c).to_numpy().astype(float) for c in ("known", "base", "cost")])
+                chance = 10 ** table[2]
                 continue
             for b in group.to_batches(max_chunksize=1000):
                 found = np.zeros((b.num_rows, 4))
                 for i, w in enumerate(b.column("words").to_pylist()):
                     w = np.frombuffer(w, "<i4")
-                    found[i] = len(w), *(t[w].sum() for t in table)
+                    found[i] = len(w), table[0][w].sum(), table[1][w].sum(), adaptive_cost(w, chance[w], 10**end_cost)
                 yield pa.RecordBatch.from_arrays(
                     [b.column("id"), b.column("held_out"), pa.array(found[:, 0].astype(np.int64) + 1), pa.array(found[:, 1].astype(np.int64) + (ends > 0)),
-                     pa.array(np.full(b.num_rows, n)), pa.array(found[:, 2] + end_base), pa.array(found[:, 3] + end_cost)],
+                     pa.array(np.full(b.num_rows, n)), pa.array(found[:, 2] + end_base), pa.array(found[:, 3])],
                     [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     met = sent.unionByName(texts).repartition("chunk").sortWithinPartitions("chunk", "kind", "number")
