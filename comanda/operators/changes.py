@@ -358,8 +358,8 @@ def image_location(url: Column) -> Column:
     ``.s3.`` and at least three dots; path-style URLs on an ``s3.`` host with
     the bucket as first path segment; and a bare key containing ``/``, which
     lives in the default bucket."""
-    http = F.regexp_extract(url, r"^https?://([^/]*)(.*)$", 1)
-    path = F.regexp_extract(url, r"^https?://[^/]*(.*)$", 1)
+    http = F.regexp_extract(url, r"^https?://([^/?#]*)", 1)
+    path = F.regexp_extract(url, r"^https?://[^/?#]*([^?#]*)", 1)
     is_http = F.coalesce(url.rlike(r"^https?://"), F.lit(False))
     dots = F.length(http) - F.length(F.regexp_replace(http, r"\.", ""))
     slashes = F.length(path) - F.length(F.regexp_replace(path, "/", ""))

@@ -166,7 +166,7 @@ def page_totals(requests: DataFrame, products: DataFrame) -> DataFrame:
 def _page_positions(req: DataFrame) -> DataFrame:
     start = F.try_multiply(F.col("page"), F.col("size").cast("bigint"))
     return req.withColumn(
-        "_pos", F.explode(F.sequence(start, start + F.col("size").cast("bigint") - F.lit(1)))
+        "_pos", F.explode(F.sequence(start, F.try_add(start, F.col("size").cast("bigint") - F.lit(1))))
     )
 
 

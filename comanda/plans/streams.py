@@ -27,7 +27,8 @@ def _base(spark: SparkSession, job: str, root: str) -> str:
 
 
 def _source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return table_stream(spark, root, SCHEMAS[name], glob=f"{name}.parquet", max_files=1)
+    # A pattern, as it matches a table saved as a folder and one that is a single file.
+    return table_stream(spark, f"{root}/{name}[.]parquet", SCHEMAS[name])
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -11,6 +11,7 @@ nothing here deletes a path it did not create in the same call.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import tempfile
 import uuid
@@ -40,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = tempfile.mkdtemp(prefix="comanda-")
     sc.setCheckpointDir(path)
     return path
@@ -290,5 +293,7 @@ def reload_table(df: DataFrame, path: str, name: str, keys: tuple[str, ...] | No
 
 
 def safe_name(root: str) -> str:
-    """A folder name for a dataset path."""
-    return os.path.basename(root.rstrip("/")) or "root"
+    """A folder name for a dataset path: its last part, and a digest that keeps
+    apart datasets whose last parts are equal."""
+    path = root.rstrip("/")
+    return f"{os.path.basename(path) or 'root'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
