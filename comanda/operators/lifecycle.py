@@ -330,6 +330,37 @@ def replay_lifecycle(
     return _with_details(fold_runs(runs, as_of, timeout_s, max_retries))
 
 
+def lifecycle_outbox(history: DataFrame) -> DataFrame:
+    """Queue messages and notifications owed by a replayed history, at most one
+    per row: cooking starts with an order's first row and again after each
+    kitchen rejection, delivery with every departure and after each delivery
+    rejection, and both ends are notified."""
+    retry, estado = F.col("empleado").eqNullSafe(F.lit(RETRY_ACTOR)), F.col("estado")
+    accion = (
+        F.when(retry & (estado == REJECTION_MARKERS["en_preparacion"]), "COCINAR_RETRY")
+        .when(retry & (estado == REJECTION_MARKERS["pedido_en_camino"]), "DELIVERY_RETRY")
+        .when(F.col("seq") == 1, "COCINAR")
+        .when(estado == "pedido_en_camino", "DELIVERY")
+        .when(estado == "recibido", "CorreoAgradecimiento")
+        .when(estado == FAILED, "PedidoFallido")
+    )
+    destino = (
+        F.when(F.col("accion").startswith("COCINAR"), "cocina")
+        .when(F.col("accion").startswith("DELIVERY"), "delivery")
+        .otherwise("notificaciones")
+    )
+    return history.withColumn("accion", accion).where("accion is not null").select(
+        "pedido_id",
+        "estado_id",
+        destino.alias("destino"),
+        "accion",
+        "local_id",
+        F.when(retry, F.col("retry_count")).alias("retry_count"),
+        "causa",
+        F.col("hora_inicio").alias("ts"),
+    )
+
+
 def ignored_events(
     events: DataFrame,
     as_of: dt.datetime | None,

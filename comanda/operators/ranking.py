@@ -67,19 +67,10 @@ def global_position(df: DataFrame, order: list[Column], name: str = "_pos", part
 def position_within(
     df: DataFrame, groups: list[str], order: list[str], name: str = "_pos", parts: int | None = None
 ) -> DataFrame:
-    """0-based position of each row inside its group, by ``order``.
-
-    Ranks over the combined order ``groups + order`` and subtracts the first
-    position of each group, so a group holding a third of all rows is still
-    ranked by many tasks.
-    """
-    cols = [F.col(c).asc_nulls_first() for c in groups + order]
-    ranked = global_position(df, cols, "_gpos", parts)
-    starts = ranked.groupBy(*groups).agg(F.min("_gpos").alias("_start"))
-    out = ranked.join(starts, [ranked[g].eqNullSafe(starts[g]) for g in groups])
-    for g in groups:
-        out = out.drop(starts[g])
-    return out.withColumn(name, F.col("_gpos") - F.col("_start")).drop("_gpos", "_start")
+    """0-based position of each row inside its group, by ``order``; a group
+    holding a third of all rows is still ranked by many tasks."""
+    counted = running_within(df, groups, order, {name: (F.lit(1), "sum")}, parts)
+    return counted.withColumn(name, (F.col(name) - 1).cast("bigint"))
 
 
 def running_max_before(
@@ -105,10 +96,9 @@ def next_within(
     row of the same group in ``order`` (NULL for a group's last row).
 
     Rows are range-partitioned by ``groups + order``, so a group holding a
-    third of all rows spans many partitions.  Each partition's piece of a
-    group finds its next rows locally; the last row of a piece takes the
-    first row of the group's following piece, read from a table of one row
-    per (partition, group) piece.
+    third of all rows spans many partitions.  Only the last row of a range can
+    have its next row elsewhere, namely first in the following range, so one
+    row per range is broadcast.
     """
     cols = [F.col(c).asc_nulls_first() for c in groups + order]
     ranked = _ranged(df, cols, parts)
@@ -118,21 +108,20 @@ def next_within(
         F.lead("_local").over(piece).isNotNull().alias("_has_next"),
         *[F.lead(v).over(piece).alias(f"_in_{v}") for v in values],
     )
-    firsts = ranked.groupBy("_range", *groups).agg(F.min(F.struct("_local", *values)).alias("_first"))
-    after = Window.partitionBy(*groups).orderBy("_range")
+    firsts = ranked.where("_local = 0").select(
+        "_range", F.struct(*groups).alias("_group"), F.struct(*values).alias("_first")
+    )
+    ranges = Window.orderBy("_range")
     following = firsts.select(
-        F.col("_range").alias("_f_range"),
-        *[F.col(g).alias(f"_f_{g}") for g in groups],
-        F.lead("_first").over(after).alias("_follow"),
+        "_range", F.lead("_group").over(ranges).alias("_group"), F.lead("_first").over(ranges).alias("_first")
     )
-    cond = [local["_range"] == following["_f_range"]] + [local[g].eqNullSafe(following[f"_f_{g}"]) for g in groups]
-    joined = local.join(following, cond, "left")
+    joined = local.join(F.broadcast(following), "_range", "left")
+    goes_on = F.struct(*groups).eqNullSafe(F.col("_group"))
     nexts = [
-        F.when(F.col("_has_next"), F.col(f"_in_{v}")).otherwise(F.col(f"_follow.{v}")).alias(f"_next_{v}")
+        F.when(F.col("_has_next"), F.col(f"_in_{v}")).when(goes_on, F.col(f"_first.{v}")).alias(f"_next_{v}")
         for v in values
     ]
-    keep = [c for c in df.columns]
-    return joined.select(*keep, *nexts)
+    return joined.select(*df.columns, *nexts)
 
 
 def running_within(
@@ -147,8 +136,8 @@ def running_within(
     or ``(value, "max")`` (a max over structs picks the greatest struct).
 
     As in ``next_within``, rows are range-partitioned so a huge group spans
-    many tasks: each piece of a group aggregates locally, and the totals of
-    the group's earlier pieces (one row per piece) are carried in.
+    many tasks.  Only the last group of a range can go on in the next one, so
+    what is carried over is one row per range, and is broadcast.
     """
     cols = [F.col(c).asc_nulls_first() for c in groups + order]
     staged = df.select("*", *[value.alias(f"_v_{name}") for name, (value, _) in aggs.items()])
@@ -158,20 +147,26 @@ def running_within(
     local = ranked.select(
         "*", *[fn[kind](f"_v_{name}").over(piece).alias(f"_run_{name}") for name, (_, kind) in aggs.items()]
     )
-    totals = ranked.groupBy("_range", *groups).agg(
-        *[fn[kind](f"_v_{name}").alias(f"_tot_{name}") for name, (_, kind) in aggs.items()]
+    group = F.struct(*groups)
+    ends = ranked.groupBy("_range").agg(F.max("_local").alias("_local"))
+    last_groups = ranked.join(F.broadcast(ends), ["_range", "_local"]).select("_range", group.alias("_group"))
+    totals = (
+        ranked.join(F.broadcast(last_groups), "_range")
+        .where(group.eqNullSafe(F.col("_group")))
+        .groupBy("_range", "_group")
+        .agg(*[fn[kind](f"_v_{name}").alias(f"_tot_{name}") for name, (_, kind) in aggs.items()])
     )
-    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
     carry = totals.select(
-        F.col("_range").alias("_c_range"),
-        *[F.col(g).alias(f"_c_{g}") for g in groups],
-        *[fn[kind](f"_tot_{name}").over(before).alias(f"_carry_{name}") for name, (_, kind) in aggs.items()],
-    )
-    cond = [local["_range"] == carry["_c_range"]] + [local[g].eqNullSafe(carry[f"_c_{g}"]) for g in groups]
-    joined = local.join(carry, cond, "left")
+        F.lead("_range").over(Window.orderBy("_range")).alias("_range"),
+        "_group",
+        *[fn[kind](f"_tot_{name}").over(so_far).alias(f"_carry_{name}") for name, (_, kind) in aggs.items()],
+    ).where("_range is not null")
+    joined = local.join(F.broadcast(carry), "_range", "left")
+    goes_on = group.eqNullSafe(F.col("_group"))
     outs = []
     for name, (_, kind) in aggs.items():
-        run, prev = F.col(f"_run_{name}"), F.col(f"_carry_{name}")
+        run, prev = F.col(f"_run_{name}"), F.when(goes_on, F.col(f"_carry_{name}"))
         if kind == "sum":
             total = F.when(run.isNull() & prev.isNull(), F.lit(None)).otherwise(
                 F.coalesce(run, F.lit(0)) + F.coalesce(prev, F.lit(0))

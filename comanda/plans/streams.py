@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.lifecycle import close_replayed
 from ..sources import snapshots as X
+from ..sources.sinks import current_version, write_version
 from ..sources.tables import SCHEMAS, load
 from ..streaming import lifecycle as SL
 from ..streaming import queue as SQ
@@ -53,8 +54,12 @@ def order_status_stream(spark: SparkSession, root: str) -> DataFrame:
         SS.status_batch(f"{base}/table")
     )
     run_until_idle(writer, f"{base}/checkpoint")
-    rows = _read(spark, f"{base}/table", "pedido_id string, hora_inicio timestamp, estado_id string, estado string, lote long")
-    return SS.refreshed_orders(load(spark, root, "pedidos"), rows)
+    merged = current_version(spark, base, "estados")
+    if merged is None:
+        merged = spark.createDataFrame([], SS.STATE_COLUMNS)
+    states = SS.merge_states(merged, _read(spark, f"{base}/table", SS.STATE_COLUMNS))
+    path = write_version(states, base, "estados")
+    return SS.refreshed_orders(load(spark, root, "pedidos"), spark.read.parquet(path))
 
 
 def queue_state_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,7 @@ def append_new(df: DataFrame, path: str, keys: list[str], partition_by: list[str
 
 
 def version_name() -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"version={stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -58,3 +58,16 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def current_version(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The newest complete version of table ``name`` under ``base``, or None.
+
+    Versions are named by the time their writing began; Spark marks one
+    complete with a ``_SUCCESS`` file, so a half-written one is passed over.
+    """
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}/version=*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    versions = sorted((status.getPath().getParent() for status in found or []), key=lambda p: p.getName())
+    return spark.read.parquet(versions[-1].toString()) if versions else None

@@ -178,8 +178,10 @@ def track_orders(timeout_s: int = DEFAULT_TIMEOUT_S, max_retries: int = DEFAULT_
         wm_ms = state.getCurrentWatermarkMs()
         run.advance(wm_ms * 1000)
         timer = run.next_timer_us()
-        if timer is None and run.done and state.hasTimedOut and not run.pending:
-            state.remove()
+        # Callbacks of an order that never started leave nothing to remember.
+        if timer is None and (not run.started or (run.done and state.hasTimedOut)):
+            if state.exists:
+                state.remove()
         else:
             if timer is None:
                 timer = run.entered + tombstone_s * 1_000_000
