@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import insights as D
 from ..operators import stock as S
 from ..sources import snapshots as X
 from ..sources.sinks import write_version
 from ..sources.tables import load
+from .reports import EXPORT_TIME
 
 
 def order_price_check(spark: SparkSession, root: str) -> DataFrame:
@@ -34,3 +36,11 @@ def stock_decrement(spark: SparkSession, root: str) -> DataFrame:
     )
     write_version(catalog, f"{X.shared_dir(spark)}/comanda/jobs/stock_decrement/{X.safe_name(root)}", "productos")
     return outcome
+
+
+def reorder_report(spark: SparkSession, root: str) -> DataFrame:
+    return D.reorder_report(load(spark, root, "productos"), load(spark, root, "pedidos"), EXPORT_TIME)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return D.products_bought_together(load(spark, root, "pedidos"), load(spark, root, "productos"))

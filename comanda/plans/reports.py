@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import history as H
+from ..operators import insights as D
 from ..operators import kpis as K
 from ..operators import reports as R
 from ..sources import snapshots as X
@@ -15,6 +16,7 @@ from ..sources.tables import load
 
 # The export time of the dataset: the instant reports treat as "now".
 EXPORT_TIME = dt.datetime(2025, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+ESTIMATE_FROM = dt.datetime(2025, 11, 1, tzinfo=dt.timezone.utc)
 FLAGSHIP_STORE = "LOCAL-001"
 
 
@@ -149,3 +151,18 @@ def notification_outbox(spark: SparkSession, root: str) -> DataFrame:
     )
     append_new(notes, f"{_job_dir(spark, 'notification_outbox', root)}/notificaciones", ["pedido_id", "tipo"])
     return notes
+
+
+def staff_performance(spark: SparkSession, root: str) -> DataFrame:
+    return D.staff_performance(
+        load(spark, root, "empleados"), load(spark, root, "historial_estados"), load(spark, root, "pedidos")
+    )
+
+
+def kitchen_peak_load(spark: SparkSession, root: str) -> DataFrame:
+    return D.kitchen_peak_load(load(spark, root, "historial_estados"), load(spark, root, "pedidos"))
+
+
+def delivery_time_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Estimates for the last month's orders from those completed before it."""
+    return D.delivery_time_estimate(load(spark, root, "historial_estados"), load(spark, root, "pedidos"), ESTIMATE_FROM)

@@ -1,10 +1,10 @@
 """Snapshot export, catalog registration and checked reloads of tables.
 
-Exports are JSON Lines under ``<root>/<table>/snapshot=<yyyyMMdd_HHmmss>``;
-each run writes its manifest last, so a snapshot is complete exactly when a
-manifest row names it.  Readers pick the newest complete snapshot by joining
-the one-row manifest result back, which lets Spark prune the other snapshot
-partitions at scan time.  All writes go to paths the caller passes in;
+Exports are JSON Lines under ``<root>/<table>/snapshot=<yyyyMMdd_HHmmss>``,
+each attempt in a folder of its own.  A run writes its manifest last, so an
+attempt is complete exactly when a manifest row names it, and a rerun that
+stops halfway leaves the attempt before it in force.  Readers open only the
+newest complete attempt of each snapshot they want.  All writes go to paths the caller passes in;
 nothing here deletes a path it did not create in the same call.
 """
 
@@ -26,6 +26,7 @@ STAMP_FORMAT = "%Y%m%d_%H%M%S"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 MANIFEST = "_manifest"
 CORRUPT = "_corrupt_record"
+DRIFT_COLUMNS = "tabla string, columna string, tipo_declarado string, tipo_inferido string, cambio string"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -71,7 +72,7 @@ def snapshot_stamp(snapshot_ts: dt.datetime) -> str:
 
 def _writer(df: DataFrame):
     return (
-        df.write.mode("overwrite")
+        df.write.mode("error")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
         .option("encoding", "UTF-8")
@@ -80,10 +81,13 @@ def _writer(df: DataFrame):
 
 
 def export_snapshot(df: DataFrame, root: str, name: str, stamp: str) -> tuple[str, int]:
-    """Write a whole table, as stored, as JSON Lines under its snapshot
-    partition; a rerun with the same stamp replaces that partition.  Returns
-    the location and the row count observed during the write."""
-    location = f"{root.rstrip('/')}/{name}/snapshot={stamp}"
+    """Write a whole table, as stored, as JSON Lines in a new attempt folder of
+    its snapshot.  Returns the location and the row count observed during the
+    write; an empty table has no file."""
+    begun = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    location = f"{root.rstrip('/')}/{name}/snapshot={stamp}/intento={begun}-{uuid.uuid4().hex[:8]}"
+    if df.isEmpty():
+        return location, 0
     obs = Observation(f"export_{name}_{uuid.uuid4().hex[:8]}")
     _writer(df.observe(obs, F.count(F.lit(1)).alias("filas"))).json(location)
     return location, int(obs.get["filas"])
@@ -108,12 +112,16 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
         location, n = export_snapshot(df, root, name, stamp)
         rows.append((name, stamp, location, n))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/{MANIFEST}/snapshot={stamp}")
+    manifest.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{MANIFEST}/snapshot={stamp}")
     return manifest
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/{MANIFEST}")
+    """The newest complete attempt of each table and snapshot."""
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/{MANIFEST}")
+    # Attempt folders are named by their start, so the greatest location is the newest.
+    newest = rows.groupBy("tabla", "snapshot").agg(F.max(F.struct("ubicacion", "filas")).alias("n"))
+    return newest.select("tabla", "snapshot", "n.ubicacion", "n.filas")
 
 
 def _with_snapshot(schema: T.StructType) -> T.StructType:
@@ -121,17 +129,19 @@ def _with_snapshot(schema: T.StructType) -> T.StructType:
 
 
 def read_snapshots(spark: SparkSession, root: str, name: str, mode: str = "latest", schema: T.StructType | None = None) -> DataFrame:
-    """Rows of a table's exports: ``latest`` gives the newest snapshot that
-    has a manifest row, ``all`` every exported row (the accumulated union)."""
-    schema = schema or SCHEMAS[name]
-    rows = read_jsonl(spark, f"{root.rstrip('/')}/{name}", _with_snapshot(schema), keep_corrupt=False)
-    if mode == "all":
-        return rows
-    if mode != "latest":
+    """Rows of a table's complete exports: of the newest snapshot with mode
+    ``latest``, or of every snapshot with mode ``all``."""
+    if mode not in ("latest", "all"):
         raise ValueError("mode must be 'latest' or 'all'")
-    complete = read_manifest(spark, root).where(F.col("tabla") == name)
-    newest = complete.agg(F.max("snapshot").alias("snapshot"))
-    return rows.join(F.broadcast(newest), "snapshot", "left_semi")
+    schema = _with_snapshot(schema or SCHEMAS[name])
+    # One row for each export that was ever made.
+    complete = read_manifest(spark, root).where(F.col("tabla") == name).orderBy("snapshot").collect()
+    if mode == "latest":
+        complete = complete[-1:]
+    paths = [r.ubicacion for r in complete if r.filas]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return read_jsonl(spark, paths, schema, keep_corrupt=False, base=f"{root.rstrip('/')}/{name}")
 
 
 def _widen(dtype: T.DataType) -> T.DataType:
@@ -158,8 +168,11 @@ def _narrow(col, dtype: T.DataType):
     return col
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: T.StructType, keep_corrupt: bool = True) -> DataFrame:
-    """Scan every JSON Lines file under ``path`` with a declared nested
+def read_jsonl(
+    spark: SparkSession, path: str | list[str], schema: T.StructType, keep_corrupt: bool = True, base: str | None = None
+) -> DataFrame:
+    """Scan every JSON Lines file under ``path`` (or several paths of the
+    partitioned table ``base``) with a declared nested
     schema: extra attributes are dropped, absent ones are NULL, numbers are
     parsed exactly (money never passes through a binary float, and ``2.0``
     in an integer field reads as 2).  Unparseable lines keep their text in
@@ -168,8 +181,9 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType, keep_corrup
         [T.StructField(f.name, _widen(f.dataType), True) for f in schema.fields]
         + [T.StructField(CORRUPT, T.StringType(), True)]
     )
+    reader = spark.read.option("basePath", base) if base else spark.read
     raw = (
-        spark.read.schema(read_schema)
+        reader.schema(read_schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
@@ -202,6 +216,13 @@ def count_corrupt(rows: DataFrame) -> DataFrame:
     )
 
 
+def read_export(spark: SparkSession, path: str, schema: T.StructType, counts: str) -> DataFrame:
+    """The parsed rows of an exported table; how many lines were read, and how
+    many of them could not be parsed, is appended to the table at ``counts``."""
+    count_corrupt(read_jsonl(spark, path, schema)).write.mode("append").parquet(counts)
+    return read_jsonl(spark, path, schema, keep_corrupt=False)
+
+
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load files that each hold one JSON array of records; numbers are read
     straight into the declared decimal and integer types."""
@@ -212,9 +233,10 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 def register_tables(spark: SparkSession, database: str, root: str, names: list[str]) -> list[str]:
     """Create the database if absent, then drop and re-create one external
-    table per exported table over its snapshot partitions."""
+    table per exported table over its newest complete snapshots."""
     location = f"{root.rstrip('/')}/_catalog/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    exports = read_manifest(spark, root).where("filas > 0").collect()
     created = []
     for name in names:
         full = f"`{database}`.`{name}`"
@@ -225,7 +247,9 @@ def register_tables(spark: SparkSession, database: str, root: str, names: list[s
             f"OPTIONS (path '{root.rstrip('/')}/{name}', timestampFormat \"{TIMESTAMP_FORMAT}\", timeZone 'UTC') "
             "PARTITIONED BY (snapshot)"
         )
-        spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+        for row in exports:
+            if row.tabla == name:
+                spark.sql(f"ALTER TABLE {full} ADD PARTITION (snapshot='{row.snapshot}') LOCATION '{row.ubicacion}'")
         created.append(f"{database}.{name}")
     return created
 
@@ -246,23 +270,38 @@ def _flat(schema: T.StructType, prefix: str = "") -> dict[str, str]:
     return out
 
 
+def _as_exported(dtype: T.DataType) -> T.DataType:
+    """The type that a column has once written as JSON and inferred again."""
+    if isinstance(dtype, (T.TimestampType, T.DateType)):
+        return T.StringType()
+    if isinstance(dtype, (T.DecimalType, T.FloatType)):
+        return T.DoubleType()
+    if isinstance(dtype, T.IntegralType):
+        return T.LongType()
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_as_exported(dtype.elementType))
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_exported(f.dataType)) for f in dtype.fields])
+    return dtype
+
+
 def schema_drift(spark: SparkSession, path: str, declared: T.StructType, table: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Infer the schema of exported JSON files and compare it with the
-    declared one: one row per added, changed or removed (nested) column."""
+    declared one: one row per added, changed or removed (nested) column.
+    A type counts as changed if the declared one would not be written that way;
+    a column that holds only NULLs is not written, and counts as removed."""
     inferred = spark.read.option("samplingRatio", str(sampling_ratio)).json(path).schema
-    inferred = T.StructType([f for f in inferred.fields if f.name not in ("snapshot", CORRUPT)])
-    a, b = _flat(declared), _flat(inferred)
+    inferred = T.StructType([f for f in inferred.fields if f.name not in ("snapshot", "intento", CORRUPT)])
+    a, b, written = _flat(declared), _flat(inferred), _flat(_as_exported(declared))
     rows = []
     for col in sorted(set(a) | set(b)):
         if col not in b:
             rows.append((table, col, a[col], None, "removed"))
         elif col not in a:
             rows.append((table, col, None, b[col], "added"))
-        elif a[col] != b[col]:
+        elif written[col] != b[col]:
             rows.append((table, col, a[col], b[col], "changed"))
-    return spark.createDataFrame(
-        rows, "tabla string, columna string, tipo_declarado string, tipo_inferido string, cambio string"
-    )
+    return spark.createDataFrame(rows, DRIFT_COLUMNS)
 
 
 def key_check(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:

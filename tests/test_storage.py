@@ -31,11 +31,16 @@ def test_export_then_read_is_identity(spark, sf001, scratch_dir):
     assert spark.table(names[0]).count() == orders.count()
 
 
-def test_snapshot_without_manifest_is_not_latest(spark, sf001, scratch_dir):
+def test_snapshot_without_manifest_is_not_read(spark, sf001, scratch_dir):
     orders = load(spark, sf001, "pedidos").limit(10)
     X.export_tables(spark, {"pedidos": orders}, scratch_dir, TS)
-    X.export_snapshot(orders.limit(3), scratch_dir, "pedidos", "20251202_000000")
+    # a rerun and a later export, both stopped before their manifest
+    for stamp in ("20251201_000000", "20251202_000000"):
+        X.export_snapshot(orders.limit(3), scratch_dir, "pedidos", stamp)
     assert X.read_snapshots(spark, scratch_dir, "pedidos", "latest").count() == 10
+    assert X.read_snapshots(spark, scratch_dir, "pedidos", "all").count() == 10
+    X.export_tables(spark, {"pedidos": orders.limit(3)}, scratch_dir, TS + dt.timedelta(days=1))
+    assert X.read_snapshots(spark, scratch_dir, "pedidos", "latest").count() == 3
     assert X.read_snapshots(spark, scratch_dir, "pedidos", "all").count() == 13
 
 
@@ -44,6 +49,7 @@ def test_empty_table_exports_manifest_row(spark, scratch_dir):
     manifest = X.export_tables(spark, {"pedidos": empty}, scratch_dir, TS).collect()
     assert [(r.tabla, r.filas) for r in manifest] == [("pedidos", 0)]
     assert X.read_snapshots(spark, scratch_dir, "pedidos", "latest").count() == 0
+    assert not os.path.exists(os.path.join(scratch_dir, "pedidos"))
 
 
 def test_jsonl_reader_keeps_exact_numbers_and_counts_corrupt_lines(spark, scratch_dir):
@@ -69,8 +75,11 @@ def test_reload_refuses_repeated_keys(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(scratch_dir, "t")).count() == 1
 
 
-def test_drift_lists_changed_types(spark, sf001, scratch_dir):
-    X.export_tables(spark, {"pedidos": load(spark, sf001, "pedidos")}, scratch_dir, TS)
-    drift = X.schema_drift(spark, f"{scratch_dir}/pedidos", SCHEMAS["pedidos"], "pedidos").collect()
-    changed = {r.columna: r.cambio for r in drift}
-    assert changed["costo"] == "changed" and changed["created_at"] == "changed"
+def test_drift_lists_only_real_changes(spark, sf001, scratch_dir):
+    orders = load(spark, sf001, "pedidos")
+    location, _ = X.export_snapshot(orders, scratch_dir, "pedidos", "20251201_000000")
+    assert X.schema_drift(spark, location, SCHEMAS["pedidos"], "pedidos").collect() == []
+    changed = orders.drop("correo").withColumn("origen", F.lit("web")).withColumn("costo", F.col("costo").cast("string"))
+    location, _ = X.export_snapshot(changed, scratch_dir, "pedidos", "20251202_000000")
+    drift = X.schema_drift(spark, location, SCHEMAS["pedidos"], "pedidos").collect()
+    assert {r.columna: r.cambio for r in drift} == {"correo": "removed", "origen": "added", "costo": "changed"}
