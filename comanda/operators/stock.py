@@ -8,21 +8,13 @@ ordinary join key that adaptive execution can split.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.text import spread_missing_key
+from ..sources.snapshots import materialize
 from ..sources.tables import distinct_rows
-
-# The fold below runs in Python workers; shipping this module by value means
-# executors need no copy of the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from .ranking import running_within
 
 
 def product_refs(products: DataFrame) -> DataFrame:
@@ -104,40 +96,37 @@ FROM a
 """
 
 
-DEMAND_SCHEMA = T.StructType(
-    [
-        T.StructField("local_id", T.StringType()),
-        T.StructField("producto_id", T.StringType()),
-        T.StructField("cantidad", T.LongType()),
-        T.StructField("aplicada", T.BooleanType()),
-    ]
-)
-
-
-def _fold_demands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Apply one partition's demands, sorted by product and then by time,
-    keeping only the current product's remaining stock between rows and
-    batches (memory stays constant however many demands a product has)."""
-    key = None
-    remaining = None
-    for b in batches:
-        applied = []
-        for lid, pid, stock, qty in zip(b["local_id"], b["producto_id"], b["stock_inicial"], b["cantidad"]):
-            if (lid, pid) != key:
-                key = (lid, pid)
-                remaining = None if pd.isna(stock) else int(stock)
-            ok = remaining is not None and remaining >= qty
-            if ok:
-                remaining -= qty
-            applied.append(ok)
-        yield pd.DataFrame(
-            {
-                "local_id": b["local_id"],
-                "producto_id": b["producto_id"],
-                "cantidad": b["cantidad"].astype("int64"),
-                "aplicada": applied,
-            }
+PRODUCT = ["local_id", "producto_id"]
+
+
+def _applied(demands: DataFrame) -> DataFrame:
+    """``(local_id, producto_id, _applied, _used)`` of demands that a stock can't
+    all cover, by rounds of running sums.
+
+    All demands before a product's first refusal are applied.  Stock only
+    falls, so of the later ones only smaller quantities can still fit, and go
+    on to the next round: there are at most as many rounds as quantities.
+    Running sums split a busy product over many tasks.  Where a negative
+    quantity gives stock back, all later demands go on.
+    """
+    at = F.struct("_t", "pedido_id", "p")
+    rounds = None
+    while True:
+        sums = materialize(
+            running_within(demands, PRODUCT, ["_t", "pedido_id", "p"], {"_sum": (F.col("cantidad"), "sum")}), "comanda", "demands"
+        )
+        refusal = F.min(F.struct(at.alias("at"), "cantidad", "_sum")).alias("_no")
+        refused = materialize(sums.where("_sum > _stock").groupBy(*PRODUCT).agg(refusal), "comanda", "refusals")
+        judged = sums.join(refused, PRODUCT, "left")
+        done = judged.where(F.col("_no").isNull() | (at < F.col("_no.at"))).groupBy(*PRODUCT).agg(
+            F.count(F.lit(1)).alias("_applied"), F.sum("cantidad").alias("_used")
         )
+        rounds = done if rounds is None else rounds.unionByName(done)
+        if refused.isEmpty():
+            return rounds.groupBy(*PRODUCT).agg(F.sum("_applied").alias("_applied"), F.sum("_used").alias("_used"))
+        fits = F.col("_gives_back") | (F.col("cantidad") < F.col("_no.cantidad"))
+        left = F.col("_stock") - F.col("_no._sum") + F.col("_no.cantidad")
+        demands = judged.where((at > F.col("_no.at")) & fits).withColumn("_stock", left).drop("_sum", "_no")
 
 
 def stock_decrement(products: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
@@ -146,52 +135,40 @@ def stock_decrement(products: DataFrame, orders: DataFrame, history: DataFrame)
     remaining stock cannot cover (later lines still apply).
 
     Products whose total demand fits their stock take every demand with one
-    aggregate.  Only over-demanded products run the sequential fold: their
-    demands are hash-partitioned by product, sorted, and streamed through a
-    constant-memory fold, never collected into one group.
+    aggregate.  Only over-demanded products need their demands in order.
     """
     cooked = history.where(F.col("estado") == "cocina_completa").groupBy("pedido_id").agg(
         F.min("hora_inicio").alias("_t")
     )
     lines = _order_lines(orders).where(F.col("p").isNotNull()).join(cooked, "pedido_id")
-    demands = lines.join(product_refs(products), ["local_id", "_ref"]).select(
-        "local_id",
-        F.col("_pid").alias("producto_id"),
-        F.col("_stock").alias("stock_inicial"),
-        "_t",
-        "pedido_id",
-        "p",
-        F.coalesce(F.col("cantidad"), F.lit(1)).cast("bigint").alias("cantidad"),
-    )
-    totals = demands.groupBy("local_id", "producto_id").agg(
-        F.sum("cantidad").alias("_total"), F.min("cantidad").alias("_min_qty")
+    demands = materialize(
+        lines.join(product_refs(products), ["local_id", "_ref"]).select(
+            "local_id",
+            F.col("_pid").alias("producto_id"),
+            "_t",
+            "pedido_id",
+            "p",
+            F.coalesce(F.col("cantidad"), F.lit(1)).cast("bigint").alias("cantidad"),
+        ),
+        "comanda",
+        "demands",
     )
-    catalog = distinct_rows(products.select("local_id", "producto_id", "stock"), "productos")
-    fits = (F.col("_total") <= F.col("stock")) & (F.col("_min_qty") >= 0)
-    plan = catalog.join(totals, ["local_id", "producto_id"], "left").withColumn("_fits", F.coalesce(fits, F.lit(True)))
-    easy_keys = plan.where(F.col("_fits")).select("local_id", "producto_id")
-    hard_keys = plan.where(~F.col("_fits")).select("local_id", "producto_id")
-    easy = demands.join(easy_keys, ["local_id", "producto_id"], "left_semi").select(
-        "local_id", "producto_id", "cantidad", F.lit(True).alias("aplicada")
+    totals = demands.groupBy(*PRODUCT).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("cantidad").alias("_total"), F.min("cantidad").alias("_least")
     )
-    hard = (
-        demands.join(hard_keys, ["local_id", "producto_id"], "left_semi")
-        .repartition("local_id", "producto_id")
-        .sortWithinPartitions("local_id", "producto_id", "_t", "pedido_id", "p")
-        .select("local_id", "producto_id", "stock_inicial", "cantidad")
-        .mapInPandas(_fold_demands, DEMAND_SCHEMA)
+    catalog = distinct_rows(products.select(*PRODUCT, "stock"), "productos")
+    fits = F.coalesce((F.col("_total") <= F.col("stock")) & (F.col("_least") >= 0), F.lit(False))
+    plan = materialize(catalog.join(totals, PRODUCT, "left").withColumn("_fits", fits), "comanda", "demands")
+    short = plan.where("not _fits and _n > 0 and stock is not null").select(
+        *PRODUCT, F.col("stock").cast("bigint").alias("_stock"), (F.col("_least") < 0).alias("_gives_back")
     )
-    outcome = easy.unionByName(hard).groupBy("local_id", "producto_id").agg(
-        F.count_if("aplicada").alias("aplicadas"),
-        F.count_if(~F.col("aplicada")).alias("rechazadas"),
-        F.sum(F.when(F.col("aplicada"), F.col("cantidad"))).alias("_used"),
-    )
-    out = catalog.join(outcome, ["local_id", "producto_id"], "left")
+    out = plan.join(_applied(demands.join(short, PRODUCT)), PRODUCT, "left")
+    applied = F.coalesce(F.when(F.col("_fits"), F.col("_n")).otherwise(F.col("_applied")), F.lit(0))
+    used = F.coalesce(F.when(F.col("_fits"), F.col("_total")).otherwise(F.col("_used")), F.lit(0))
     return out.select(
-        "local_id",
-        "producto_id",
+        *PRODUCT,
         F.col("stock").alias("stock_inicial"),
-        (F.col("stock") - F.coalesce(F.col("_used"), F.lit(0))).cast("int").alias("stock_final"),
-        F.coalesce(F.col("aplicadas"), F.lit(0)).cast("bigint").alias("aplicadas"),
-        F.coalesce(F.col("rechazadas"), F.lit(0)).cast("bigint").alias("rechazadas"),
+        (F.col("stock") - used).cast("int").alias("stock_final"),
+        applied.cast("bigint").alias("aplicadas"),
+        (F.coalesce("_n", F.lit(0)) - applied).cast("bigint").alias("rechazadas"),
     )
