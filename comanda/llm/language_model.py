@@ -1,14 +1,17 @@
 """Log probability of texts by prediction by partial matching.
 
-A word is first predicted by the text so far, and by an escape from that by how
-often all training texts used it. What is held back for unseen words is an escape to predicting it byte by byte: a trie holds
-how often each byte followed the bytes before it in its word; the longest known
-context predicts first, and an escape leads to the next shorter one, without the
-bytes that the longer one has already ruled out.
-
-What the training texts say of a word is the same wherever it stands, so each
-distinct word is coded once. Texts reach the costs of their words by chunks: a chunk
-sends each of its words once, however often its texts use it.
+A word is first predicted by the text so far. An escape from that leads to what
+the training texts say of it, by how often they used it and byte by byte,
+whichever has predicted the text better: a trie holds how often each byte followed the bytes before it in the
+running text, across words; the longest known context predicts first, and an
+escape leads to the next shorter one, without the bytes that the longer one has
+already ruled out.
+
+A byte's probability follows from itself and the bytes before it, together a
+gram. Texts are worked on by chunks: a chunk sends each of its distinct words
+and grams once, however often its texts use it. Grams meet in buckets by the
+last bytes of their context, so that a bucket holds all that it takes to predict
+them, and the trie is never in one place.
 """
 
 from __future__ import annotations
@@ -17,21 +20,23 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comanda.llm.words import LOWER, hash_words, runs, slices, word_spans
+from comanda.llm.words import LOWER, hash_words, mix, runs, slices, word_spans
 from comanda.sources.snapshots import materialize
 
 ORDER = 6
-#: A context and byte stay in the trie if they are at least one in so many coded bytes, which bounds the trie.
-RARE = 1 << 20
+#: Contexts of so many bytes and more are dealt to buckets; how many shorter ones there are is bounded by the bytes they can hold.
+SHORT = 3
+BUCKETS = 1024
+#: Running text is worked on in slices of about so many words, which bounds memory.
+SLICE_WORDS = 1 << 20
 #: How much likelier than a new word an escape from the text so far is.
 ESCAPE = 6
-#: The token after each text's last word; no word is empty.
-END = b""
 
 
 class Trie(NamedTuple):
@@ -52,8 +57,74 @@ def _gather(data: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> pa.Arr
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(LOWER[data[at]])])
 
 
+def _run_on(words: pa.Array, codes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Slices of texts, given as word numbers, with the gram of each byte and the first byte of each token.
+
+    Every word is followed by a space and every text by one more, its end.
+    Spaces stand before a text as context.
+    """
+    words = pa.concat_arrays([words.cast(pa.large_binary()), pa.array([b"", b" " * (ORDER - 1)], pa.large_binary())])
+    end, start = len(words) - 2, len(words) - 1
+    length = np.diff(np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1]) + 1
+    begins = np.cumsum(length) - length
+    letters = np.full(length.sum(), 32, np.uint8)
+    inside = np.ones(len(letters), bool)
+    inside[begins + length - 1] = False
+    letters[inside] = np.frombuffer(words.buffers()[2], np.uint8)[: inside.sum()]
+    cuts, a = np.append(0, np.cumsum(sizes)), 0
+    while a < len(sizes):
+        b = min(len(sizes), max(a + 1, int(np.searchsorted(cuts, cuts[a] + SLICE_WORDS, "right")) - 1))
+        last = np.cumsum(sizes[a:b] + 2) - 1
+        first = last - sizes[a:b] - 1
+        word = np.ones(last[-1] + 1, bool)
+        word[first] = word[last] = False
+        tokens = np.empty(len(word), np.int64)
+        tokens[first], tokens[last], tokens[word] = start, end, codes[cuts[a] : cuts[b]]
+        n = length[tokens]
+        data = letters[np.arange(n.sum()) + np.repeat(begins[tokens] - np.cumsum(n) + n, n)]
+        grams = np.zeros(len(data) - ORDER, np.uint64)
+        for k in range(ORDER + 1):
+            grams <<= np.uint64(8)
+            grams |= data[k : len(grams) + k]
+        coded = tokens != start
+        yield slice(a, b), grams[np.repeat(coded, n)[ORDER:]], np.cumsum(n[coded]) - n[coded]
+        a = b
+
+
+def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sums of their counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
+def _grams(words: pa.Array, codes: np.ndarray, sizes: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams of all texts by bucket, their uses in training texts, and the buckets' offsets."""
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for texts, grams, tokens in _run_on(words, codes, sizes):
+        learned = np.repeat(np.repeat(train[texts], sizes[texts] + 1), np.diff(tokens, append=len(grams)))
+        for part, weight in ((grams[learned], 1), (grams[~learned], 0)):
+            found, n = np.unique(part, return_counts=True)
+            keys.append(found)
+            counts.append(n * weight)
+    key, count = _tally(np.concatenate(keys), np.concatenate(counts))
+    bucket = (mix((key >> np.uint64(8)) & np.uint64((1 << (8 * SHORT)) - 1)) % np.uint64(BUCKETS)).astype(np.uint16)
+    order = np.argsort(bucket, kind="stable")
+    return key[order], count[order], np.append(0, np.cumsum(np.bincount(bucket, minlength=BUCKETS)))
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Numbers as all their first bytes, all their second ones and so on, which compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds for each chunk: its distinct words with their uses in training texts, and texts as word numbers."""
+    """Rows of four kinds for each chunk: distinct words with their uses in training texts, texts as word numbers, buckets of grams with theirs, and the ends of grams."""
     part = TaskContext.get().partitionId()
     names = ["chunk", "kind", "number", "word", "uses", "id", "held_out", "words"]
     for chunk, batch in enumerate(batches):
@@ -93,41 +164,30 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(k, chunk)), pa.array(np.ones(k, np.int64)), pa.array(np.arange(k)), none(k, pa.binary()), none(k, pa.int64()),
              batch.column("id"), batch.column("held_out"), pa.array([codes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], names)
+        grams, learned, cuts = _grams(spelled, number, size, train)
+        full = np.flatnonzero(np.diff(cuts))
+        k = len(full)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(k, chunk)), pa.array(np.full(k, 2)), pa.array(full),
+             pa.array([_pack(np.diff(grams[cuts[i] : cuts[i + 1]], prepend=np.uint64(0))) for i in full], pa.binary()), none(k, pa.int64()),
+             none(k, pa.int64()), none(k, pa.bool_()), pa.array([_pack(learned[cuts[i] : cuts[i + 1]]) for i in full], pa.binary())], names)
+        short, n = _tally(grams & np.uint64((1 << (8 * SHORT)) - 1), learned)
+        k = len(short)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.full(k, chunk)), pa.array(np.full(k, 3)), pa.array(short.astype(np.int64)), none(k, pa.binary()), pa.array(n),
+             none(k, pa.int64()), none(k, pa.bool_()), none(k, pa.binary())], names)
 
 
-def _symbols(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all words between spaces, the place of each in its word, and the words' n+1 offsets."""
-    words = words.cast(pa.large_binary())
-    _, offsets, data = words.buffers()
-    ends = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
-    raw = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]] if data is not None else np.zeros(0, np.uint8)
-    length = np.diff(ends)
-    bounds = np.append(0, np.cumsum(length + 2))
-    place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], length + 2)
-    out = np.full(bounds[-1], 32, np.uint8)
-    out[(place > 0) & (place <= np.repeat(length, length + 2))] = raw
-    return out, place, bounds
-
-
-def _context(data: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
-    """The ``order`` bytes before each place, with the order itself, as one number."""
-    key = np.full(len(at), order, np.uint64)
-    for k in range(order, 0, -1):
-        key = (key << np.uint64(8)) | data[at - k].astype(np.uint64)
-    return key
-
-
-def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often bytes follow contexts of each order."""
-    for whole in batches:
-        for i in range(0, whole.num_rows, 50_000):
-            batch = whole.slice(i, 50_000)
-            data, place, bounds = _symbols(batch.column("word"))
-            uses = np.repeat(batch.column("uses").to_numpy(), np.diff(bounds))
-            for order in range(ORDER + 1):
-                at = np.flatnonzero(place >= max(1, order))
-                key, where = np.unique((_context(data, at, order) << np.uint64(8)) | data[at], return_inverse=True)
-                yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "n": np.bincount(where, uses[at], len(key)).astype(np.int64)})
+def _key(grams: np.ndarray, order: int) -> np.ndarray:
+    """The last ``order`` bytes of each gram's context and its byte, with the order itself, as one number."""
+    return (grams & np.uint64((1 << (8 * (order + 1))) - 1)) | np.uint64(order << (8 * (order + 1)))
+
+
+def followers(grams: np.ndarray, counts: np.ndarray, orders: range) -> tuple[np.ndarray, np.ndarray]:
+    """(context, byte) keys of some orders and how often training texts have them."""
+    grams, counts = grams[counts > 0], counts[counts > 0]
+    found = [_tally(_key(grams, order), counts) for order in orders]
+    return np.concatenate([k for k, _ in found]), np.concatenate([n for _, n in found])
 
 
 def build_trie(keys: np.ndarray, counts: np.ndarray) -> Trie:
@@ -153,29 +213,27 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
     return at, sorted_keys[at] == keys
 
 
-def word_costs(trie: Trie, words: pa.Array) -> np.ndarray:
-    """Log10 probability of each word, with the space after it."""
-    data, place, bounds = _symbols(words)
-    left = np.flatnonzero(place > 0)
-    cost = np.zeros(len(data))
+def byte_costs(trie: Trie, grams: np.ndarray) -> np.ndarray:
+    """Log10 probability of each gram's last byte after the others."""
+    left = np.arange(len(grams))
+    cost = np.zeros(len(grams))
     # What the last context that was escaped from rules out in the next one.
-    ruled_total, ruled_kinds = np.zeros(len(data)), np.zeros(len(data))
+    ruled_total, ruled_kinds = np.zeros(len(grams)), np.zeros(len(grams))
     for order in range(ORDER, -1, -1):
-        at = left[place[left] >= order]
-        context = _context(data, at, order)
-        c, known = _find(trie.contexts, context)
-        at, context, c = at[known], context[known], c[known]
+        key = _key(grams[left], order)
+        c, known = _find(trie.contexts, key >> np.uint64(8))
+        at, key, c = left[known], key[known], c[known]
         total, kinds = np.maximum(0, trie.totals[c] - ruled_total[at]), np.maximum(0, trie.kinds[c] - ruled_kinds[at])
-        k, hit = _find(trie.keys, (context << np.uint64(8)) | data[at])
+        k, hit = _find(trie.keys, key)
         cost[at[hit]] += np.log10(trie.counts[k[hit]] / (total + kinds)[hit])
         miss = ~hit & (kinds > 0)
         cost[at[miss]] += np.log10(kinds[miss] / (total + kinds)[miss])
         ruled_total[at], ruled_kinds[at] = trie.below[c], trie.kinds[c]
-        done = np.zeros(len(data), bool)
+        done = np.zeros(len(grams), bool)
         done[at[hit]] = True
         left = left[~done[left]]
     cost[left] -= np.log10(np.maximum(1, 256 - ruled_kinds[left]))
-    return np.add.reduceat(cost, bounds[:-1]) if len(words) else np.zeros(0)
+    return cost
 
 
 def adaptive_cost(words: np.ndarray, chances: np.ndarray, end: float) -> float:
@@ -211,7 +269,6 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
     coded = materialize(rows.mapInArrow(
         _code, "chunk long, kind long, number long, word binary, uses long, id long, held_out boolean, words binary"), "coded_texts")
-    spark = docs.sparkSession
     ends = coded.where("kind = 1 and not held_out").count()
     words = coded.where("kind = 0").select("chunk", "number", "word", "uses")
     counts = materialize(words.groupBy("word").agg(F.sum("uses").alias("uses")), "word_counts")
@@ -222,55 +279,74 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     discount = once / (once + 2 * twice) if once and twice else 0.5
 
     def blend(uses: np.ndarray, by_bytes: np.ndarray) -> np.ndarray:
-        """Log10 probability of words seen ``uses`` times that the trie gives ``by_bytes``."""
+        """Probabilities of a text's words, seen ``uses`` times, that the trie gives ``by_bytes``."""
+        by_bytes = np.maximum(by_bytes, 1e-300)
         if not n:
             return by_bytes
-        return np.log10((np.maximum(0, uses - discount) + discount * v * 10**by_bytes) / n)
+        by_uses = np.maximum((np.maximum(0, uses - discount) + discount * v * by_bytes) / n, 1e-300)
+        # Each way counts by how well it has predicted the text so far.
+        lead = np.cumsum(np.log(by_bytes / by_uses))
+        weight = 1 / (1 + np.exp(-np.clip(np.append(0, lead[:-1]), -700, 700)))
+        return weight * by_bytes + (1 - weight) * by_uses
 
-    end = spark.createDataFrame([(bytearray(END), ends)], "word binary, uses long")
-    follow = counts.where("uses > 0").unionByName(end.where("uses > 0")).mapInArrow(_follow, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    follow = materialize(follow, "followers")
-    coded_bytes = follow.where(F.shiftrightunsigned("key", 8) == 0).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # At most (ORDER + 1) * RARE rows reach the threshold.
-    kept = follow.where(F.col("n") >= coded_bytes / RARE).toPandas()
-    trie = build_trie(kept["key"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy())
-    shared = spark.sparkContext.broadcast(tuple(trie))
+    short = coded.where("kind = 3").groupBy("number").agg(F.sum("uses").alias("uses")).where("uses > 0").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        followers(short["number"].to_numpy(np.int64).astype(np.uint64), short["uses"].to_numpy(np.int64), range(SHORT)))
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Trie(*shared.value)
-        for whole in batches:
-            for i in range(0, whole.num_rows, 50_000):
-                b = whole.slice(i, 50_000)
-                uses = b.column("uses").to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [b.column("word"), b.column("uses"), pa.array(np.log10((uses + 1) / (n + v + 1))), pa.array(blend(uses, word_costs(known, b.column("word"))))],
-                    ["word", "uses", "base", "cost"])
+        """The costs of each chunk's grams in a bucket, in their order."""
+        for group in runs(batches, ["number"]):
+            grams = [np.cumsum(_unpack(x), dtype=np.uint64) for x in group.column("word").to_pylist()]
+            cuts = np.cumsum([len(g) for g in grams])[:-1]
+            uses = np.concatenate([_unpack(x) for x in group.column("words").to_pylist()]).astype(np.int64)
+            known, uses = _tally(np.concatenate(grams), uses)
+            keys, found = followers(known, uses, range(SHORT, ORDER + 1))
+            trie = build_trie(np.concatenate([shared.value[0], keys]), np.concatenate([shared.value[1], found]))
+            costs = byte_costs(trie, known).astype(np.float32)
+            yield pa.RecordBatch.from_arrays(
+                [group.column("chunk").combine_chunks(), group.column("number").combine_chunks(),
+                 pa.array([costs[np.searchsorted(known, g)].tobytes() for g in grams], pa.binary())], ["chunk", "number", "words"])
 
-    costs = counts.mapInArrow(cost, "word binary, uses long, base double, cost double")
-    end_base, end_cost = float(np.log10((ends + 1) / (n + v + 1))), float(blend(np.array([ends]), word_costs(trie, pa.array([END], pa.binary())))[0])
     nothing = lambda kind: F.lit(None).cast(kind)
-    sent = words.drop("uses").join(costs, "word").select(
-        "chunk", F.lit(0).cast("long").alias("kind"), "number", (F.col("uses") > 0).alias("known"), "base", "cost",
-        nothing("long").alias("id"), nothing("boolean").alias("held_out"), nothing("binary").alias("words"))
-    texts = coded.where("kind = 1").select(
-        "chunk", "kind", "number", nothing("boolean").alias("known"), nothing("double").alias("base"), nothing("double").alias("cost"), "id", "held_out", "words")
+    sent = words.drop("uses").join(counts, "word").select(
+        "chunk", F.lit(0).cast("long").alias("kind"), "number", "word", "uses", nothing("long").alias("id"), nothing("boolean").alias("held_out"), nothing("binary").alias("words"))
+    grams = coded.where("kind = 2").select("chunk", "number", "word", "words").repartition("number").sortWithinPartitions("number")
+    costs = grams.mapInArrow(cost, "chunk long, number long, words binary").select(
+        "chunk", F.lit(1).cast("long").alias("kind"), "number", nothing("binary").alias("word"), nothing("long").alias("uses"),
+        nothing("long").alias("id"), nothing("boolean").alias("held_out"), "words")
+    texts = coded.where("kind = 1").withColumn("kind", F.lit(2).cast("long"))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, chance = np.zeros((3, 0)), np.zeros(0)
+        words, uses, costs = pa.array([], pa.binary()), np.zeros(0), np.zeros(0, np.float32)
         for group in runs(batches, ["chunk", "kind"]):
-            if group.column("kind")[0].as_py() == 0:
-                table = np.stack([group.column(c).to_numpy().astype(float) for c in ("known", "base", "cost")])
-                chance = 10 ** table[2]
+            kind = group.column("kind")[0].as_py()
+            if kind == 0:
+                words, uses = group.column("word").combine_chunks(), group.column("uses").to_numpy().astype(float)
+                continue
+            if kind == 1:
+                costs = np.concatenate([np.frombuffer(x, np.float32) for x in group.column("words").to_pylist()])
                 continue
-            for b in group.to_batches(max_chunksize=1000):
-                found = np.zeros((b.num_rows, 4))
-                for i, w in enumerate(b.column("words").to_pylist()):
-                    w = np.frombuffer(w, "<i4")
-                    found[i] = len(w), table[0][w].sum(), table[1][w].sum(), adaptive_cost(w, chance[w], 10**end_cost)
+            codes = [np.frombuffer(w, "<i4") for w in group.column("words").to_pylist()]
+            size, codes = np.array([len(w) for w in codes]), np.concatenate(codes)
+            if not codes.size:
+                words, uses = words[:0], uses[:0]
+            place = pd.Index(_grams(words, codes, size, np.zeros(len(size), bool))[0])
+            base, at = np.log10((uses + 1) / (n + v + 1)), 0
+            for rows, grams, tokens in _run_on(words, codes, size):
+                # A token's probability is that of its bytes; the last token of each text is its end.
+                chance = 10 ** np.add.reduceat(costs[place.get_indexer(grams)], tokens, dtype=float)
+                found, token = np.zeros((rows.stop - rows.start, 4)), 0
+                for i, k in enumerate(size[rows].tolist()):
+                    w = codes[at : at + k]
+                    chances = blend(np.append(uses[w], ends), chance[token : token + k + 1])
+                    found[i] = k, (uses[w] > 0).sum(), base[w].sum(), adaptive_cost(w, chances[:-1], chances[-1])
+                    at, token = at + k, token + k + 1
+                part = group.slice(rows.start, rows.stop - rows.start)
                 yield pa.RecordBatch.from_arrays(
-                    [b.column("id"), b.column("held_out"), pa.array(found[:, 0].astype(np.int64) + 1), pa.array(found[:, 1].astype(np.int64) + (ends > 0)),
-                     pa.array(np.full(b.num_rows, n)), pa.array(found[:, 2] + end_base), pa.array(found[:, 3])],
+                    [part.column("id").combine_chunks(), part.column("held_out").combine_chunks(), pa.array(found[:, 0].astype(np.int64) + 1),
+                     pa.array(found[:, 1].astype(np.int64) + (ends > 0)), pa.array(np.full(len(found), n)),
+                     pa.array(found[:, 2] + np.log10((ends + 1) / (n + v + 1))), pa.array(found[:, 3])],
                     [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    met = sent.unionByName(texts).repartition("chunk").sortWithinPartitions("chunk", "kind", "number")
+    met = sent.unionByName(costs).unionByName(texts).repartition("chunk").sortWithinPartitions("chunk", "kind", "number")
     return met.mapInArrow(add, f"`{id_col}` long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

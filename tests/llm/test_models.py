@@ -10,7 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from comanda.llm.language_model import _follow, build_trie, score_texts, word_costs
+from comanda.llm.language_model import ORDER, _grams, build_trie, byte_costs, followers, score_texts
 from comanda.llm.line_quality import learn_quality, marginals, score_quality
 from comanda.llm.toxicity import DRIFT, learn_toxicity, score_toxicity, segments
 
@@ -78,23 +78,21 @@ def test_bad_lines_are_found(spark):
 
 
 def test_next_bytes_sum_to_one():
-    words = pa.array([b"the", b"then", b"that", b"a", b""], pa.binary())
-    batch = pa.RecordBatch.from_pydict({"word": words, "uses": [5, 2, 3, 4, 6]})
-    counts: Counter = Counter()
-    for b in _follow([batch]):
-        counts.update(dict(zip(b.column("key").to_numpy().view(np.uint64).tolist(), b.column("n").to_pylist())))
-    trie = build_trie(np.array(list(counts), np.uint64), np.array(list(counts.values())))
-    # Words of one byte that end or go on: the chance of all first bytes adds up to 1.
-    def chance(prefix: bytes) -> float:
-        ends = 10 ** word_costs(trie, pa.array([prefix], pa.binary()))[0]
-        return ends
-
-    longer = [bytes([b]) for b in range(256) if b != 32]
-    total = chance(b"")
-    for first in longer:
-        total += chance(first)
-        total += sum(10 ** word_costs(trie, pa.array([first + x for x in longer], pa.binary())))
-    assert 0.3 < total < 1
+    words = pa.array([b"the", b"then", b"that", b"a"], pa.binary())
+    codes, sizes = np.array([0, 1, 2, 3, 0, 0, 2, 3, 1]), np.array([4, 0, 5])
+    grams, uses, _ = _grams(words, codes, sizes, np.ones(3, bool))
+    assert uses.sum() == sum(len(words[c].as_py()) + 1 for c in codes) + 3
+    trie = build_trie(*followers(grams, uses, range(ORDER + 1)))
+    for context in (b"      ", b" then ", b"he tha", b"xxx th", b"xxxxxx", b"the a "):
+        all_next = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
+        assert math.isclose((10 ** byte_costs(trie, all_next)).sum(), 1)
+
+
+def test_rare_contexts_stay_in_large_texts(spark):
+    # One word makes up nearly all of the text; the rare one is seen three times in over three million bytes.
+    rows = [(i, "ab " * 100_000) for i in range(12)] + [(100 + i, "qxzjvk") for i in range(3)] + [(200, "qxzjvkw"), (201, "wkvjzxq")]
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), held_out="doc_id >= 200").collect()}
+    assert got[200] > got[201] + 5
 
 
 def test_token_counts_and_scores(spark):
