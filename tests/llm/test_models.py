@@ -88,6 +88,23 @@ def test_next_bytes_sum_to_one():
         assert math.isclose((10 ** byte_costs(trie, all_next)).sum(), 1)
 
 
+def test_neighbouring_words_count(spark):
+    rng = random.Random(4)
+    # Each word allows only few next ones.
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(40)]
+    def text():
+        at = [rng.randrange(40)]
+        while len(at) < 40:
+            at.append((at[-1] * 7 + rng.randrange(2)) % 40)
+        return [words[i] for i in at]
+
+    texts = [text() for _ in range(400)]
+    shuffled = [rng.sample(t, len(t)) for t in texts[:50]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts + shuffled)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(docs, held_out="doc_id < 50 or doc_id >= 400").collect()}
+    assert sum(got[i] for i in range(50)) > 0.8 * sum(got[400 + i] for i in range(50))
+
+
 def test_rare_contexts_stay_in_large_texts(spark):
     # One word makes up nearly all of the text; the rare one is seen three times in over three million bytes.
     rows = [(i, "ab " * 100_000) for i in range(12)] + [(100 + i, "qxzjvk") for i in range(3)] + [(200, "qxzjvkw"), (201, "wkvjzxq")]
