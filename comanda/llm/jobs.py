@@ -35,9 +35,9 @@ def documents_without_site_lines(spark: SparkSession, root: str) -> DataFrame:
     return drop_site_lines(_table(spark, root, "documents"), dropped_col="lines_dropped")
 
 
-def documents_mixed_by_language(spark: SparkSession, root: str) -> DataFrame:
-    """Documents repeated so that small languages get a larger share of all words."""
-    return mix_to_targets(_table(spark, root, "documents"), rate_col="rate")
+def documents_mixed_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Documents repeated so that small sources get a larger share of all words."""
+    return mix_to_targets(_table(spark, root, "documents"), domain_col="source", rate_col="rate")
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -34,9 +34,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.join(materialize(others, "near_duplicates"), "doc_id", "left_anti").select(*docs.columns)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of small languages repeated to reach their share of all words."""
-    return mix_to_targets(docs)
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents of small sources repeated to reach their share of all words."""
+    return mix_to_targets(docs, domain_col="source")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ STAGES = [
     ("quality rules", keep_good_text),
     ("line dedup", drop_repeated_lines),
     ("near duplicates", keep_one_of_each_group),
-    ("mixing", mix_languages),
+    ("mixing", mix_sources),
     ("packing", pack),
 ]
 

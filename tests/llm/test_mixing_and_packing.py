@@ -85,3 +85,13 @@ def test_totals_match_the_weights(spark):
     assert abs(words["a"] / total - 0.5) < 0.05 and abs(words["b"] / total - 0.25) < 0.05
     assert {r.doc_id for r in mixed.select("doc_id").collect()} == {r[0] for r in rows}
     assert mix_to_targets(docs.limit(0)).collect() == []
+
+
+def test_sources_reach_their_targets_when_texts_are_alike(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"w{rng.randrange(50)}" for _ in range(30)), "big" if i % 10 < 6 else f"s{i % 4}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {"big": 0.2, "s0": 0.2, "s1": 0.2, "s2": 0.2, "s3": 0.2}
+    mixed = mix_to_targets(docs, domain_col="source", weights=weights)
+    n = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert all(abs(n[k] / sum(n.values()) - w) < 0.02 for k, w in weights.items())
