@@ -26,8 +26,6 @@ WORDS = 256
 MAX_LISTS = 4096
 #: Coded vectors, and searching ones, that meet in one task at most (on average).
 BLOCK = 4096
-#: How far over the border lists are searched, in standard deviations of a similar vector's place.
-SPREAD = 4.0
 
 
 def _nearest(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
@@ -123,14 +121,13 @@ def linked_vectors(
     unit = lambda x: (y := x / np.abs(x).max(1, keepdims=True)) / np.linalg.norm(y, axis=1, keepdims=True)
     model = Quantiser(unit(sample), min(MAX_LISTS, max(1, math.isqrt(n))))
     lists, radius = len(model.lists), math.sqrt(max(0.0, 2 - 2 * cosine))
-    reach = radius * min(1.0, SPREAD / math.sqrt(size))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Vectors in each list, and vectors that search it."""
         held, searched = np.zeros(lists, np.int64), np.zeros(lists, np.int64)
         for b in batches:
             for i in range(0, b.num_rows, 1000):
-                own, near = model.probes(unit(_matrix(b.column("v").slice(i, 1000))), reach)
+                own, near = model.probes(unit(_matrix(b.column("v").slice(i, 1000))), radius)
                 held += np.bincount(own, minlength=lists)
                 searched += near.sum(0)
         yield pa.RecordBatch.from_pydict({"list": np.arange(lists), "held": held, "searched": searched})
@@ -146,7 +143,7 @@ def linked_vectors(
         for b in batches:
             for i in range(0, b.num_rows, 1000):
                 part = b.slice(i, 1000)
-                own, near = model.probes(unit(_matrix(part.column("v"))), reach)
+                own, near = model.probes(unit(_matrix(part.column("v"))), radius)
                 chance = mix(part.column("first").to_numpy().astype(np.uint64)).astype(np.int64) & 0xFFFFFFFF
                 row, to = np.nonzero(near)
                 out = []

@@ -36,6 +36,17 @@ def test_links_match_all_pairs(spark, monkeypatch):
     check(spark, sample())
 
 
+def test_no_link_is_missed_if_few_dimensions_vary(spark):
+    rng = np.random.default_rng(5)
+    x = np.zeros((1500, 256))
+    x[:, :4] = rng.normal(size=(1500, 4))
+    x = x.astype(np.float32).astype(float)
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    assert {r.vec_id: r.n_links for r in linked_vectors(docs).collect()} == dict(enumerate(links.tolist()))
+
+
 def test_no_vectors(spark):
     rows = spark.createDataFrame([(1, None), (None, [1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in linked_vectors(rows).collect()] == [(1, 0, 1, True)]
