@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from comanda.llm.language_model import score_texts
 from comanda.llm.line_quality import learn_quality, score_quality
+from comanda.llm.main_text import page_texts
 from comanda.llm.mixing import mix_to_targets
 from comanda.llm.near_duplicates import near_duplicates
 from comanda.llm.packing import pack_sequences
+from comanda.llm.phrases import collocations
 from comanda.llm.quality_rules import quality_verdicts
 from comanda.llm.site_lines import drop_site_lines
 from comanda.llm.toxicity import learn_toxicity, score_toxicity
@@ -81,3 +83,13 @@ def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def document_language_model(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document, learned from six sevenths of them."""
     return score_texts(_table(spark, root, "documents"), held_out="crc32(cast(doc_id as string)) % 7 = 2")
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(_table(spark, root, "documents"))
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    return page_texts(_table(spark, root, "pages"))
