@@ -34,7 +34,7 @@ def _body(requests: DataFrame, route: str) -> DataFrame:
     return requests.where(F.col("ruta") == route).withColumn("_b", J.parse("cuerpo"))
 
 
-def _latest_per_field(ok: DataFrame, keys: list[str], fields: dict[str, Column], present: dict[str, Column]) -> DataFrame:
+def latest_per_field(ok: DataFrame, keys: list[str], fields: dict[str, Column], present: dict[str, Column]) -> DataFrame:
     """Per key, the value of each field from the highest-``seq`` request
     that set it (NULL struct when no request set it)."""
     aggs = [
@@ -85,7 +85,7 @@ def product_patches(requests: DataFrame, products: DataFrame) -> tuple[DataFrame
     ok = decided.where(F.col("outcome") == "ok")
     fields = {f: J.typed_value(F.col("_b"), f, t) for f, t in PRODUCT_PATCH_FIELDS.items()}
     present = {f: J.present(F.col("_b"), f) for f in PRODUCT_PATCH_FIELDS}
-    latest = _latest_per_field(ok, ["local_id", "producto_id"], fields, present)
+    latest = latest_per_field(ok, ["local_id", "producto_id"], fields, present)
     catalog = _apply_latest(products, latest, ["local_id", "producto_id"], list(PRODUCT_PATCH_FIELDS))
     return decided.select("peticion_id", "local_id", "producto_id", "outcome"), catalog
 
@@ -122,7 +122,7 @@ def employee_patches(requests: DataFrame, employees: DataFrame) -> tuple[DataFra
     )
     decided = j.withColumn("outcome", outcome)
     ok = decided.where(F.col("outcome") == "ok")
-    latest = _latest_per_field(
+    latest = latest_per_field(
         ok,
         ["local_id", "dni"],
         {f: F.col(f"_v_{f}") for f in EMPLOYEE_PATCH_FIELDS},
@@ -216,7 +216,7 @@ def apply_user_patches(users: DataFrame, decided: DataFrame) -> DataFrame:
     legacy ``rol`` folded in), every password stored as SHA-256 hex, and per
     user and field the edit with the highest ``seq``."""
     ok = decided.where(F.col("outcome") == "ok")
-    latest = _latest_per_field(
+    latest = latest_per_field(
         ok.withColumnRenamed("correo", "_key"),
         ["_key"],
         {

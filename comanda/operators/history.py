@@ -78,15 +78,14 @@ def current_state(history: DataFrame) -> DataFrame:
     return _top_row(rows, _newest_key()).withColumn("abierto", F.col("hora_fin").isNull())
 
 
-def completed_spans(history: DataFrame) -> DataFrame:
-    """Start and end of every order whose first visit is ``procesando`` and
-    whose last-ending visit is ``recibido``.
+def span_ends(history: DataFrame) -> DataFrame:
+    """Each order's first visit ``f`` and last-ending visit ``l``.
 
     One aggregate per order picks both ends at once (the first by the smallest
     ``(hora_inicio, estado_id)``, the last by the largest ``(has end, hora_fin,
     hora_inicio, estado_id)``), instead of two ranked copies joined back.
     """
-    spans = history.groupBy(ORDER).agg(
+    return history.groupBy(ORDER).agg(
         F.min(F.struct("hora_inicio", "estado_id", "estado")).alias("f"),
         F.max(
             F.struct(
@@ -98,13 +97,23 @@ def completed_spans(history: DataFrame) -> DataFrame:
             )
         ).alias("l"),
     )
-    return spans.where(
+
+
+def completed_ends(ends: DataFrame) -> DataFrame:
+    """Start and end of the orders that ran from ``procesando`` to ``recibido``."""
+    return ends.where(
         (F.col("f.estado") == "procesando") & (F.col("l.estado") == "recibido")
     ).select(
         ORDER, F.col("f.hora_inicio").alias("inicio"), F.col("l.hora_fin").alias("fin")
     )
 
 
+def completed_spans(history: DataFrame) -> DataFrame:
+    """Start and end of every order whose first visit is ``procesando`` and
+    whose last-ending visit is ``recibido``."""
+    return completed_ends(span_ends(history))
+
+
 def order_stores(orders: DataFrame) -> DataFrame:
     """Distinct ``(pedido_id, local_id)`` pairs of the orders table."""
     return orders.select(ORDER, "local_id").distinct()

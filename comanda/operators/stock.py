@@ -129,34 +129,35 @@ def _applied(demands: DataFrame) -> DataFrame:
         demands = judged.where((at > F.col("_no.at")) & fits).withColumn("_stock", left).drop("_sum", "_no")
 
 
-def stock_decrement(products: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
-    """Subtract the lines of orders that finished cooking from stock, in
-    ``(time, pedido_id, line)`` order per product, refusing any line the
-    remaining stock cannot cover (later lines still apply).
-
-    Products whose total demand fits their stock take every demand with one
-    aggregate.  Only over-demanded products need their demands in order.
-    """
+def cooked_demands(products: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """The lines of orders that finished cooking, as demands for catalog
+    products: ``(local_id, producto_id, _t, pedido_id, p, cantidad)``."""
     cooked = history.where(F.col("estado") == "cocina_completa").groupBy("pedido_id").agg(
         F.min("hora_inicio").alias("_t")
     )
     lines = _order_lines(orders).where(F.col("p").isNotNull()).join(cooked, "pedido_id")
-    demands = materialize(
-        lines.join(product_refs(products), ["local_id", "_ref"]).select(
-            "local_id",
-            F.col("_pid").alias("producto_id"),
-            "_t",
-            "pedido_id",
-            "p",
-            F.coalesce(F.col("cantidad"), F.lit(1)).cast("bigint").alias("cantidad"),
-        ),
-        "comanda",
-        "demands",
+    return lines.join(product_refs(products), ["local_id", "_ref"]).select(
+        "local_id",
+        F.col("_pid").alias("producto_id"),
+        "_t",
+        "pedido_id",
+        "p",
+        F.coalesce(F.col("cantidad"), F.lit(1)).cast("bigint").alias("cantidad"),
     )
+
+
+def take_stock(catalog: DataFrame, demands: DataFrame) -> DataFrame:
+    """Take ``demands`` off the stock of ``catalog(local_id, producto_id,
+    stock)``, in ``(_t, pedido_id, p)`` order per product, refusing any that
+    the remaining stock cannot cover (later ones still apply).
+
+    Products whose total demand fits their stock take every demand with one
+    aggregate.  Only over-demanded products need their demands in order.
+    """
+    demands = materialize(demands, "comanda", "demands")
     totals = demands.groupBy(*PRODUCT).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("cantidad").alias("_total"), F.min("cantidad").alias("_least")
     )
-    catalog = distinct_rows(products.select(*PRODUCT, "stock"), "productos")
     fits = F.coalesce((F.col("_total") <= F.col("stock")) & (F.col("_least") >= 0), F.lit(False))
     plan = materialize(catalog.join(totals, PRODUCT, "left").withColumn("_fits", fits), "comanda", "demands")
     short = plan.where("not _fits and _n > 0 and stock is not null").select(
@@ -172,3 +173,9 @@ def stock_decrement(products: DataFrame, orders: DataFrame, history: DataFrame)
         applied.cast("bigint").alias("aplicadas"),
         (F.coalesce("_n", F.lit(0)) - applied).cast("bigint").alias("rechazadas"),
     )
+
+
+def stock_decrement(products: DataFrame, orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Subtract the lines of orders that finished cooking from the catalog's stock."""
+    catalog = distinct_rows(products.select(*PRODUCT, "stock"), "productos")
+    return take_stock(catalog, cooked_demands(products, orders, history))

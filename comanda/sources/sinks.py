@@ -60,8 +60,8 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def current_version(spark: SparkSession, base: str, name: str) -> DataFrame | None:
-    """The newest complete version of table ``name`` under ``base``, or None.
+def complete_versions(spark: SparkSession, base: str, name: str) -> list[str]:
+    """Folders of the complete versions of table ``name`` under ``base``, oldest first.
 
     Versions are named by the time their writing began; Spark marks one
     complete with a ``_SUCCESS`` file, so a half-written one is passed over.
@@ -69,5 +69,10 @@ def current_version(spark: SparkSession, base: str, name: str) -> DataFrame | No
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}/version=*/_SUCCESS")
     found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    versions = sorted((status.getPath().getParent() for status in found or []), key=lambda p: p.getName())
-    return spark.read.parquet(versions[-1].toString()) if versions else None
+    return [p.toString() for p in sorted((status.getPath().getParent() for status in found or []), key=lambda p: p.getName())]
+
+
+def current_version(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The newest complete version of table ``name`` under ``base``, or None."""
+    versions = complete_versions(spark, base, name)
+    return spark.read.parquet(versions[-1]) if versions else None

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import os
 import tempfile
 import uuid
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .sinks import append_new
 from .tables import KEYS, SCHEMAS
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
@@ -99,6 +101,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("snapshot", T.StringType()),
         T.StructField("ubicacion", T.StringType()),
         T.StructField("filas", T.LongType()),
+        T.StructField("esquema", T.StringType()),
     ]
 )
 
@@ -110,18 +113,18 @@ def export_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     rows = []
     for name, df in tables.items():
         location, n = export_snapshot(df, root, name, stamp)
-        rows.append((name, stamp, location, n))
+        rows.append((name, stamp, location, n, df.schema.json()))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{MANIFEST}/snapshot={stamp}")
-    return manifest
+    return manifest.drop("esquema")
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete attempt of each table and snapshot."""
     rows = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/{MANIFEST}")
     # Attempt folders are named by their start, so the greatest location is the newest.
-    newest = rows.groupBy("tabla", "snapshot").agg(F.max(F.struct("ubicacion", "filas")).alias("n"))
-    return newest.select("tabla", "snapshot", "n.ubicacion", "n.filas")
+    newest = rows.groupBy("tabla", "snapshot").agg(F.max(F.struct("ubicacion", "filas", "esquema")).alias("n"))
+    return newest.select("tabla", "snapshot", "n.*")
 
 
 def _with_snapshot(schema: T.StructType) -> T.StructType:
@@ -144,6 +147,69 @@ def read_snapshots(spark: SparkSession, root: str, name: str, mode: str = "lates
     return read_jsonl(spark, paths, schema, keep_corrupt=False, base=f"{root.rstrip('/')}/{name}")
 
 
+COLUMN_LOG = "_columnas"
+COLUMN_LOG_SCHEMA = "tabla string, snapshot string, columna string, tipo string, cambio string"
+
+
+def _exports_with_columns(spark: SparkSession, root: str, name: str) -> list[tuple[str, str | None, T.StructType]]:
+    """Snapshot, location (None if empty) and columns of each complete export, oldest first."""
+    rows = read_manifest(spark, root).where(F.col("tabla") == name).orderBy("snapshot").collect()
+    schema = lambda r: T.StructType.fromJson(json.loads(r.esquema)) if r.esquema else SCHEMAS[name]
+    return [(r.snapshot, r.ubicacion if r.filas else None, schema(r)) for r in rows]
+
+
+def _all_columns(schemas: list[T.StructType]) -> T.StructType:
+    """Every column that any export has, in order of appearance, with its newest type."""
+    types = {f.name: f.dataType for schema in schemas for f in schema.fields}
+    return T.StructType([T.StructField(c, t) for c, t in types.items()])
+
+
+def column_changes(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Columns that were added, removed or changed in type from one export to the next."""
+    exports = _exports_with_columns(spark, root, name)
+    rows = []
+    for (_, _, old), (snapshot, _, new) in zip(exports, exports[1:]):
+        before, after = ({f.name: f.dataType.simpleString() for f in s.fields} for s in (old, new))
+        for c in {**before, **after}:
+            kind = "added" if c not in before else "removed" if c not in after else "changed" if before[c] != after[c] else None
+            if kind:
+                rows.append((name, snapshot, c, after.get(c, before.get(c)), kind))
+    return spark.createDataFrame(rows, COLUMN_LOG_SCHEMA)
+
+
+def read_evolved(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """All complete exports of a table as one, with its ``snapshot`` first and
+    every column that any of them has: NULL where an export lacks it.
+
+    Each set of columns is read with its own types, which are then converted
+    to the newest, so a changed type doesn't make older lines unreadable.
+    """
+    exports = _exports_with_columns(spark, root, name)
+    columns = _all_columns([schema for _, _, schema in exports])
+    whole = T.StructType([T.StructField("snapshot", T.StringType()), *columns.fields])
+    by_schema: dict[str, list[str]] = {}
+    for _, location, schema in exports:
+        if location:
+            by_schema.setdefault(schema.json(), []).append(location)
+    out = spark.createDataFrame([], whole)
+    for schema, paths in by_schema.items():
+        own = T.StructType.fromJson(json.loads(schema))
+        rows = read_jsonl(spark, paths, _with_snapshot(own), keep_corrupt=False, base=f"{root.rstrip('/')}/{name}")
+        held = set(own.fieldNames()) | {"snapshot"}
+        out = out.unionByName(rows.select(
+            *[(F.col(f.name).try_cast(f.dataType) if f.name in held else F.lit(None).cast(f.dataType)).alias(f.name) for f in whole.fields]))
+    return out
+
+
+def evolve_table(spark: SparkSession, database: str, root: str, name: str) -> DataFrame:
+    """Register a table whose exports differ in columns with all of them, log
+    every change of columns once, and read it."""
+    columns = _all_columns([schema for _, _, schema in _exports_with_columns(spark, root, name)])
+    register_tables(spark, database, root, [name], {name: columns})
+    append_new(column_changes(spark, root, name), f"{root.rstrip('/')}/{COLUMN_LOG}", ["tabla", "snapshot", "columna", "cambio"])
+    return read_evolved(spark, root, name)
+
+
 def _widen(dtype: T.DataType) -> T.DataType:
     """Read integers as exact decimals so ``2.0`` survives as 2."""
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
@@ -231,9 +297,12 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return raw.select(*[_narrow(F.col(f.name), f.dataType).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def register_tables(spark: SparkSession, database: str, root: str, names: list[str]) -> list[str]:
+def register_tables(
+    spark: SparkSession, database: str, root: str, names: list[str], schemas: dict[str, T.StructType] | None = None
+) -> list[str]:
     """Create the database if absent, then drop and re-create one external
-    table per exported table over its newest complete snapshots."""
+    table per exported table over its newest complete snapshots, with its
+    declared columns or those in ``schemas``."""
     location = f"{root.rstrip('/')}/_catalog/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     exports = read_manifest(spark, root).where("filas > 0").collect()
@@ -241,7 +310,7 @@ def register_tables(spark: SparkSession, database: str, root: str, names: list[s
     for name in names:
         full = f"`{database}`.`{name}`"
         spark.sql(f"DROP TABLE IF EXISTS {full}")
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _with_snapshot(SCHEMAS[name]).fields)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _with_snapshot((schemas or SCHEMAS)[name]).fields)
         spark.sql(
             f"CREATE TABLE {full} ({cols}) USING json "
             f"OPTIONS (path '{root.rstrip('/')}/{name}', timestampFormat \"{TIMESTAMP_FORMAT}\", timeZone 'UTC') "

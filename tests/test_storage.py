@@ -83,3 +83,27 @@ def test_drift_lists_only_real_changes(spark, sf001, scratch_dir):
     location, _ = X.export_snapshot(changed, scratch_dir, "pedidos", "20251202_000000")
     drift = X.schema_drift(spark, location, SCHEMAS["pedidos"], "pedidos").collect()
     assert {r.columna: r.cambio for r in drift} == {"correo": "removed", "origen": "added", "costo": "changed"}
+
+
+def test_exports_with_different_columns_read_as_one_table(spark, sf001, scratch_dir):
+    history = load(spark, sf001, "historial_estados")
+    days = [TS + dt.timedelta(days=i) for i in range(3)]
+    versions = [history.drop("details"), history.drop("empleado"), history.withColumn("estado_id", F.length("estado_id"))]
+    for day, version in zip(days, versions):
+        X.export_tables(spark, {"historial_estados": version}, scratch_dir, day)
+    for _ in range(2):
+        got = X.evolve_table(spark, "comanda_evolved_test", scratch_dir, "historial_estados")
+    names = [f for f in history.columns if f != "details"] + ["details"]
+    assert got.columns == ["snapshot", *names]
+    for day, version in zip(days, versions):
+        want = [F.col(c).cast(got.schema[c].dataType).alias(c) if c in version.columns else F.lit(None).alias(c) for c in names]
+        if day != days[2]:
+            want[names.index("estado_id")] = F.expr("try_cast(estado_id as int)").alias("estado_id")
+        rows = got.where(F.col("snapshot") == X.snapshot_stamp(day)).select(*names)
+        assert normalize(rows.collect()) == normalize(version.select(*want).collect())
+    log = {tuple(r)[1:] for r in spark.read.parquet(f"{scratch_dir}/{X.COLUMN_LOG}").collect()}
+    second, third = (X.snapshot_stamp(d) for d in days[1:])
+    assert log == {(second, "details", "string", "added"), (second, "empleado", "string", "removed"),
+                   (third, "empleado", "string", "added"), (third, "estado_id", "int", "changed")}
+    assert spark.read.parquet(f"{scratch_dir}/{X.COLUMN_LOG}").count() == 4
+    assert set(spark.table("comanda_evolved_test.historial_estados").columns) == {"snapshot", *names}
