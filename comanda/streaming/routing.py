@@ -1,35 +1,23 @@
-"""Event routing as a stream into a table partitioned by day.
+"""Event routing as a stream into a table partitioned by route.
 
-Each micro-batch keeps the first-arrived copy of every event id it holds and
-drops ids the sink already has (a keyed anti-join), then appends.  A batch
-that is replayed after a failure finds its own rows and writes nothing
-twice, so the sink holds each event id once whatever the batch split.
-
-A redelivered event keeps its time, so only the days that a batch touches
-are read again, however long the table has grown.
+The stream remembers which event ids it has seen, so a redelivered event gives
+no second row, whatever its time and whichever batch it lands in. Of several
+copies in one batch the one that arrived first counts. Each batch is written
+under its number: one that is replayed after a failure looks for its own rows
+only, however long the table has grown.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ..operators.events import route_events
-from ..sources.snapshots import materialize
-from .common import keys_in
+from ..operators.events import route_rows
+from .common import append_batch, first_copies
 
 
 def routing_batch(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Days since 1970 in UTC, whatever the session's time zone.
-        day = F.coalesce(F.floor(F.unix_seconds("ts") / 86400), F.lit(0)).cast("int")
-        routed = materialize(route_events(batch).withColumn("dia", day), "comanda", "routed")
-        seen = keys_in(batch.sparkSession, sink, "event_id", "dia")
-        if seen is not None:
-            days = [r.dia for r in routed.select("dia").distinct().collect()]
-            routed = routed.join(seen.where(F.col("dia").isin(days)).select("event_id"), "event_id", "left_anti")
-        # Few files per day, and a busy day still spans several tasks.
-        routed.hint("rebalance", "dia").write.mode("append").partitionBy("dia").parquet(sink)
+        append_batch(route_rows(batch).drop("llegada"), sink, batch_id, "event_id", ["route"])
 
     return write
 
@@ -37,4 +25,5 @@ def routing_batch(sink: str):
 def route_stream(events: DataFrame, sink: str):
     """The stream writer routing ``events`` into ``sink``; start it with a
     checkpoint location and a trigger."""
-    return events.writeStream.foreachBatch(routing_batch(sink))
+    seen = first_copies(events, "event_id", ["llegada", "ts", "source", "detail_type", "detail"])
+    return seen.writeStream.outputMode("update").foreachBatch(routing_batch(sink))

@@ -34,30 +34,40 @@ def _write_in_chunks(df, order_col, folder, chunks):
         part.coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_routing_stream_equals_batch(spark, sf001, scratch_dir):
-    events = load(spark, sf001, "eventos")
-    src = os.path.join(scratch_dir, "src")
-    sink, ck = os.path.join(scratch_dir, "routed"), os.path.join(scratch_dir, "ck")
-    _write_in_chunks(events.where(F.col("llegada") < "2025-09-01"), "llegada", src, 2)
-    run_until_idle(SR.route_stream(table_stream(spark, src, SCHEMAS["eventos"], max_files=1), sink), ck)
-    _write_in_chunks(events.where(F.col("llegada") >= "2025-09-01"), "llegada", src, 3)
-    run_until_idle(SR.route_stream(table_stream(spark, src, SCHEMAS["eventos"], max_files=1), sink), ck)
-    got = spark.read.parquet(sink).select(*[c for c in E.route_events(events).columns])
-    assert normalize(got.collect()) == normalize(E.route_events(events).collect())
+def test_routing_stream_equals_batch(spark, sf001, odd, scratch_dir):
+    for name, root in (("a", sf001), ("b", odd)):  # odd rows redeliver events with another time
+        if not os.path.isdir(root):
+            continue
+        events = load(spark, root, "eventos")
+        src, sink, ck = (os.path.join(scratch_dir, name, p) for p in ("src", "routed", "ck"))
+        _write_in_chunks(events.where(F.col("llegada") < "2025-09-01"), "llegada", src, 2)
+        run_until_idle(SR.route_stream(table_stream(spark, src, SCHEMAS["eventos"], max_files=1), sink), ck)
+        _write_in_chunks(events.where(F.col("llegada") >= "2025-09-01"), "llegada", src, 3)
+        run_until_idle(SR.route_stream(table_stream(spark, src, SCHEMAS["eventos"], max_files=1), sink), ck)
+        got = spark.read.parquet(sink).select(*[c for c in E.route_events(events).columns])
+        assert normalize(got.collect()) == normalize(E.route_events(events).collect())
+        assert {p.split("=")[0] for p in os.listdir(sink) if "=" in p} == {"route"}
+        # A batch that is written again adds nothing.
+        again = E.first_delivery(events.where(F.col("llegada") >= "2025-09-01")).limit(50)
+        known = spark.read.parquet(sink).where("lote = 3").select("event_id")
+        SR.routing_batch(sink)(again.join(known, "event_id", "left_semi"), 3)
+        assert spark.read.parquet(sink).count() == got.count() == E.route_events(events).count()
 
 
-def test_queue_stream_equals_batch(spark, sf001, scratch_dir):
-    messages = load(spark, sf001, "mensajes_cola")
-    src = os.path.join(scratch_dir, "src")
-    log, bad, ck = (os.path.join(scratch_dir, p) for p in ("log", "bad", "ck"))
-    _write_in_chunks(messages.where(F.col("recibido") < "2025-09-15"), "recibido", src, 2)
-    run_until_idle(SQ.queue_stream(table_stream(spark, src, SCHEMAS["mensajes_cola"], max_files=1), log, bad), ck)
-    _write_in_chunks(messages.where(F.col("recibido") >= "2025-09-15"), "recibido", src, 2)
-    run_until_idle(SQ.queue_stream(table_stream(spark, src, SCHEMAS["mensajes_cola"], max_files=1), log, bad), ck)
-    got = SQ.logged_intervals(spark.read.parquet(log))
-    assert normalize(got.collect()) == normalize(E.queue_state_log(messages).collect())
-    reasons = {r.motivo for r in spark.read.parquet(bad).select("motivo").distinct().collect()}
-    assert reasons <= {"unparseable", "blank"} and reasons
+def test_queue_stream_equals_batch(spark, sf001, odd, scratch_dir):
+    for name, root in (("a", sf001), ("b", odd)):
+        if not os.path.isdir(root):
+            continue
+        messages = load(spark, root, "mensajes_cola")
+        src, log, bad, ck = (os.path.join(scratch_dir, name, p) for p in ("src", "log", "bad", "ck"))
+        _write_in_chunks(messages.where(F.col("recibido") < "2025-09-15"), "recibido", src, 2)
+        run_until_idle(SQ.queue_stream(table_stream(spark, src, SCHEMAS["mensajes_cola"], max_files=1), log, bad), ck)
+        _write_in_chunks(messages.where(F.col("recibido") >= "2025-09-15"), "recibido", src, 2)
+        run_until_idle(SQ.queue_stream(table_stream(spark, src, SCHEMAS["mensajes_cola"], max_files=1), log, bad), ck)
+        got = SQ.logged_intervals(spark.read.parquet(log))
+        assert normalize(got.collect()) == normalize(E.queue_state_log(messages).collect())
+        reasons = {r.motivo for r in spark.read.parquet(bad).select("motivo").distinct().collect()}
+        assert reasons <= {"unparseable", "blank"} and reasons
 
 
 def test_status_stream_equals_batch(spark, sf001, scratch_dir):
