@@ -16,6 +16,7 @@ from comanda.llm.quality_rules import quality_verdicts
 from comanda.llm.site_lines import drop_site_lines
 from comanda.llm.toxicity import learn_toxicity, score_toxicity
 from comanda.llm.vector_links import linked_vectors
+from comanda.sources.snapshots import materialize
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,9 +53,23 @@ def _part(parts: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0))
 
 
-def _labelled(spark: SparkSession, root: str, label: str, parts: int, held_out: int) -> DataFrame:
+def _labels(spark: SparkSession, root: str, label: str, parts: int, held_out: int) -> DataFrame:
     labels = _table(spark, root, "labels").where(_part(parts) != held_out).select("doc_id", F.col(label).alias("label"))
-    return _table(spark, root, "documents").join(labels.where("label is not null"), "doc_id").select("text", "label")
+    return labels.where("label is not null")
+
+
+def _labelled(spark: SparkSession, root: str, label: str, parts: int, held_out: int) -> DataFrame:
+    return _table(spark, root, "documents").join(_labels(spark, root, label, parts, held_out), "doc_id").select("text", "label")
+
+
+def _labelled_sample(spark: SparkSession, root: str, label: str, parts: int, held_out: int, max_rows: int) -> DataFrame:
+    """Texts of at most about ``max_rows`` labels, picked by a hash of their id before any text is read."""
+    labels = _labels(spark, root, label, parts, held_out)
+    n = labels.count()
+    if n > max_rows:
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * max_rows / n))
+    texts = _table(spark, root, "documents").join(F.broadcast(labels), "doc_id").select("text", "label")
+    return materialize(texts, "labelled_texts")
 
 
 def _verdicts(scored: DataFrame, parts: int, held_out: int) -> DataFrame:
@@ -65,7 +80,7 @@ def _verdicts(scored: DataFrame, parts: int, held_out: int) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels."""
-    model = learn_toxicity(_labelled(spark, root, "toxic", 3, 1))
+    model = learn_toxicity(_labelled_sample(spark, root, "toxic", 3, 1, max_rows=30_000))
     return _verdicts(score_toxicity(_table(spark, root, "documents"), model), 3, 1)
 
 

@@ -47,20 +47,23 @@ def segments(places: list[int], gains: list[float]) -> list[tuple[int, int, floa
     ``places`` are the words with a gain; every other word costs ``DRIFT``.
     """
     found: list[tuple[int, int, float, float]] = []
+    lower: list[int] = []  # for each segment, the last one before it that starts lower
     total, before = 0.0, -1
     for place, gain in zip(places, gains):
         total -= DRIFT * (place - before - 1)
         first, low, high = place, total, total + gain
+        j = len(found) - 1
         while True:
-            # Join with the last segment that starts lower, unless that one ends as high already.
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = lower[j]
+            # Join with the segment that starts lower, unless it ends as high already.
             if j < 0 or found[j][3] >= high:
                 break
-            first, low = found[j][0], found[j][2]
-            del found[j:]
+            first, low, back = found[j][0], found[j][2], lower[j]
+            del found[j:], lower[j:]
+            j = back
         found.append((first, place, low, high))
+        lower.append(j)
         total, before = total + gain, place
     return [(a, b, high - low) for a, b, low, high in found]
 

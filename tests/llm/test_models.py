@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import math
 import random
 import re
@@ -131,3 +133,33 @@ def test_token_counts_and_scores(spark):
     out = [got[i] for i, _ in rows if held(i)]
     assert sum(r.score for r in out) > sum(r.base_score for r in out) * 1.05
     assert score_texts(docs.limit(0)).collect() == []
+
+
+def test_all_maximal_segments_match_their_definition():
+    from comanda.llm.toxicity import DRIFT
+
+    def best_first(scores, start):
+        """The best run of words, then the same for what lies on either side of it."""
+        sums = np.concatenate([[0], np.cumsum(scores)])
+        runs = [(sums[b] - sums[a], a - b, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        if not runs or max(runs)[0] <= 0:
+            return []
+        score, _, a, b = max(runs)
+        return [*best_first(scores[:a], start), (start + a, start + b - 1, round(score, 6)), *best_first(scores[b:], start + b)]
+
+    rng = np.random.default_rng(9)
+    for _ in range(200):
+        size = int(rng.integers(0, 40))
+        places = np.flatnonzero(rng.random(size) < rng.choice([0.1, 0.5]))
+        gains = rng.random(len(places)) * rng.choice([0.2, 3])
+        scores = np.full(size, -DRIFT)
+        scores[places] = gains
+        got = [(a, b, round(s, 6)) for a, b, s in segments(places.tolist(), gains.tolist())]
+        assert got == best_first(scores, 0)
+
+
+def test_many_hits_take_linear_time():
+    places = list(range(0, 4_000_000, 40))  # 100,000 hits, none of which reaches the next
+    start = time.perf_counter()
+    assert len(segments(places, [3.0] * len(places))) == len(places)
+    assert time.perf_counter() - start < 1
