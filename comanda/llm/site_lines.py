@@ -33,8 +33,8 @@ def drop_site_lines(
     around them; one on fewer than ``min_pages`` pages is no boilerplate. The
     page with the smallest id keeps the line, so no text is lost altogether and
     the first of many copies of a page stays whole. Columns and rows stay as
-    they are but for the text; ``dropped_col`` names a column to add with the
-    number of lines removed. Null texts stay null, blank lines stay, and pages
+    they are but for the text; ``dropped_col`` names a column for the
+    number of lines removed, which replaces one of that name. Null texts stay null, blank lines stay, and pages
     without a site or an id stay whole. Rows that repeat an id count as pages of
     their own and keep the same lines.
 
@@ -60,7 +60,7 @@ def drop_site_lines(
     left = F.filter(_lines("text"), lambda x: _is_blank(x) | ~F.array_contains("found", _key(x)))
     cleaned = joined.withColumn("left", F.when(F.size("found") > 0, left))
     text = F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n"))
-    columns = [text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns]
+    columns = [text.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c != dropped_col]
     if dropped_col:
         columns.append(F.coalesce(F.size(_lines("text")) - F.size("left"), F.lit(0)).alias(dropped_col))
     return cleaned.select(*columns)

@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from comanda.llm.mixing import mix_to_targets
+import comanda.llm.mixing as mixing
+from comanda.llm.mixing import fit_mix, mix_to_targets
 from comanda.llm.packing import TOKENIZER, fullest, pack_sequences, plan_sequences
 
 
@@ -95,3 +96,34 @@ def test_sources_reach_their_targets_when_texts_are_alike(spark):
     mixed = mix_to_targets(docs, domain_col="source", weights=weights)
     n = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert all(abs(n[k] / sum(n.values()) - w) < 0.02 for k, w in weights.items())
+    rates = mix_to_targets(docs, domain_col="source", weights=weights, rate_col="text")
+    assert rates.columns == ["doc_id", "source", "text"] and dict(rates.dtypes)["text"] == "double"
+
+
+def test_words_count_besides_the_named_source(spark):
+    rng = random.Random(8)
+    # Texts made up for this test: a tenth of them name the other source.
+    rows = []
+    for i in range(3000):
+        true = "big" if i % 4 else "small"
+        named = true if rng.random() < 0.9 else {"big": "small", "small": "big"}[true]
+        rows.append((i, " ".join(f"{true if rng.random() < 0.3 else 'w'}{rng.randrange(20)}" for _ in range(40)), named, true))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, true string")
+    mix = fit_mix(docs, domain_col="source", weights={"big": 1, "small": 1})
+    assert 0.02 < mix.model.error < 0.4  # well above what is assumed without evidence
+    assert mix.gap < 0.001 and all(abs(c - t) < 0.01 * t for _, t, c in mix.totals.values())
+    mixed = mix_to_targets(docs, domain_col="source", weights={"big": 1, "small": 1}, rate_col="rate")
+    rates = {(r.source, r.true): r.rate for r in mixed.groupBy("source", "true").agg(F.avg("rate").alias("rate")).collect()}
+    # What a text says moves its rate, whatever it names.
+    assert rates["small", "small"] > 1.2 * rates["small", "big"] and rates["big", "small"] > 1.2 * rates["big", "big"]
+    n = {r.true: r["count"] for r in mixed.groupBy("true").count().collect()}
+    assert abs(n["big"] / sum(n.values()) - 0.5) < 0.03
+
+
+def test_small_domains_are_pooled_beyond_a_bound(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_DOMAINS", 8)
+    rows = [(i, f"a b c{i % 7}", f"s{min(i % 1000, 30 * (i % 7))}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = fit_mix(docs, domain_col="source")
+    assert len(mix.model.prior) == 8 and len(mix.totals) == 8 and None in mix.totals
+    assert mix_to_targets(docs, domain_col="source").select("doc_id").distinct().count() == 3000
