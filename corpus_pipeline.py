@@ -7,7 +7,10 @@ written as Parquet, so a later one never repeats the work of an earlier one.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comanda.llm.mixing import mix_to_targets
 from comanda.llm.near_duplicates import near_duplicates
@@ -16,6 +19,8 @@ from comanda.llm.quality_rules import passing_documents
 from comanda.llm.site_lines import drop_site_lines
 from comanda.sources.snapshots import materialize
 
+log = logging.getLogger(__name__)
+
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -23,8 +28,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without their source's boilerplate lines."""
-    return drop_site_lines(docs)
+    """Documents without their source's boilerplate lines, and none that had no other words."""
+    return drop_site_lines(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +59,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``."""
+    """Apply all stages to the documents under ``sf_dir``, and log how many rows each takes and gives."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    rows = docs.count()
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), "corpus", name.replace(" ", "_"))
+        before, rows = rows, docs.count()
+        log.info("%s: %d rows in, %d out", name, before, rows)
     return docs
