@@ -22,6 +22,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ ORDER = 6
 SHORT = 3
 BUCKETS = 1024
 #: Running text is worked on in slices of about so many words, which bounds memory.
-SLICE_WORDS = 1 << 20
+SLICE_WORDS = 1 << 18
+#: A chunk has texts of about so many bytes at most, or one longer text.
+CHUNK_BYTES = 1 << 24
 #: How much likelier than a new word an escape from the text so far is.
 ESCAPE = 6
 
@@ -101,13 +104,18 @@ def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _grams(words: pa.Array, codes: np.ndarray, sizes: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct grams of all texts by bucket, their uses in training texts, and the buckets' offsets."""
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    keys, counts, waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     for texts, grams, tokens in _run_on(words, codes, sizes):
         learned = np.repeat(np.repeat(train[texts], sizes[texts] + 1), np.diff(tokens, append=len(grams)))
         for part, weight in ((grams[learned], 1), (grams[~learned], 0)):
             found, n = np.unique(part, return_counts=True)
             keys.append(found)
             counts.append(n * weight)
+            waiting += len(found)
+        if waiting > max(SLICE_WORDS, len(keys[0])):
+            # Most grams repeat: summing them up as they come keeps few copies.
+            key, count = _tally(np.concatenate(keys), np.concatenate(counts))
+            keys, counts, waiting = [key], [count], 0
     key, count = _tally(np.concatenate(keys), np.concatenate(counts))
     bucket = (mix((key >> np.uint64(8)) & np.uint64((1 << (8 * SHORT)) - 1)) % np.uint64(BUCKETS)).astype(np.uint16)
     order = np.argsort(bucket, kind="stable")
@@ -115,19 +123,32 @@ def _grams(words: pa.Array, codes: np.ndarray, sizes: np.ndarray, train: np.ndar
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers as all their first bytes, all their second ones and so on, which compress well."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Numbers as all their first bytes, all their second ones and so on, compressed."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+def _unpack(packed: bytes, kind: str = "<u8") -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut where their texts pass ``CHUNK_BYTES``."""
+    for batch in batches:
+        ends, row = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64), 0
+        while row < batch.num_rows:
+            held = int(ends[row - 1]) if row else 0
+            stop = max(row + 1, int(np.searchsorted(ends, held + CHUNK_BYTES, "right")))
+            yield batch.slice(row, stop - row)
+            row = stop
 
 
 def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of four kinds for each chunk: distinct words with their uses in training texts, texts as word numbers, buckets of grams with theirs, and the ends of grams."""
     part = TaskContext.get().partitionId()
     names = ["chunk", "kind", "number", "word", "uses", "id", "held_out", "words"]
-    for chunk, batch in enumerate(batches):
+    for chunk, batch in enumerate(_chunks(batches)):
         chunk = (part << 32) + chunk
         hashes, firsts, sizes = [], [], []
         for _, data, ends in slices(batch, "text"):
@@ -160,11 +181,12 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(np.full(k, chunk)), pa.array(np.zeros(k, np.int64)), pa.array(np.arange(k)), spelled, pa.array(uses),
              none(k, pa.int64()), none(k, pa.bool_()), none(k, pa.binary())], names)
         cuts, codes = np.append(0, np.cumsum(size)), number.astype("<i4")
+        del words, hashes, firsts, number
         k = batch.num_rows
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(k, chunk)), pa.array(np.ones(k, np.int64)), pa.array(np.arange(k)), none(k, pa.binary()), none(k, pa.int64()),
-             batch.column("id"), batch.column("held_out"), pa.array([codes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], names)
-        grams, learned, cuts = _grams(spelled, number, size, train)
+             batch.column("id"), batch.column("held_out"), pa.array([_pack(codes[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], names)
+        grams, learned, cuts = _grams(spelled, codes, size, train)
         full = np.flatnonzero(np.diff(cuts))
         k = len(full)
         yield pa.RecordBatch.from_arrays(
@@ -289,9 +311,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         weight = 1 / (1 + np.exp(-np.clip(np.append(0, lead[:-1]), -700, 700)))
         return weight * by_bytes + (1 - weight) * by_uses
 
-    short = coded.where("kind = 3").groupBy("number").agg(F.sum("uses").alias("uses")).where("uses > 0").toPandas()
+    short = coded.where("kind = 3").groupBy("number").agg(F.sum("uses").alias("uses")).where("uses > 0").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
-        followers(short["number"].to_numpy(np.int64).astype(np.uint64), short["uses"].to_numpy(np.int64), range(SHORT)))
+        followers(short["number"].to_numpy().astype(np.uint64), short["uses"].to_numpy(), range(SHORT)))
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The costs of each chunk's grams in a bucket, in their order."""
@@ -305,7 +327,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             costs = byte_costs(trie, known).astype(np.float32)
             yield pa.RecordBatch.from_arrays(
                 [group.column("chunk").combine_chunks(), group.column("number").combine_chunks(),
-                 pa.array([costs[np.searchsorted(known, g)].tobytes() for g in grams], pa.binary())], ["chunk", "number", "words"])
+                 pa.array([_pack(costs[np.searchsorted(known, g)]) for g in grams], pa.binary())], ["chunk", "number", "words"])
 
     nothing = lambda kind: F.lit(None).cast(kind)
     sent = words.drop("uses").join(counts, "word").select(
@@ -324,9 +346,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 words, uses = group.column("word").combine_chunks(), group.column("uses").to_numpy().astype(float)
                 continue
             if kind == 1:
-                costs = np.concatenate([np.frombuffer(x, np.float32) for x in group.column("words").to_pylist()])
+                costs = np.concatenate([_unpack(x, "<f4") for x in group.column("words").to_pylist()])
                 continue
-            codes = [np.frombuffer(w, "<i4") for w in group.column("words").to_pylist()]
+            codes = [_unpack(w, "<i4") for w in group.column("words").to_pylist()]
             size, codes = np.array([len(w) for w in codes]), np.concatenate(codes)
             if not codes.size:
                 words, uses = words[:0], uses[:0]
