@@ -20,7 +20,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -37,7 +36,7 @@ BUCKETS = 1024
 #: Running text is worked on in slices of about so many words, which bounds memory.
 SLICE_WORDS = 1 << 18
 #: A chunk has texts of about so many bytes at most, or one longer text.
-CHUNK_BYTES = 1 << 24
+CHUNK_BYTES = 1 << 25
 #: How much likelier than a new word an escape from the text so far is.
 ESCAPE = 6
 
@@ -352,11 +351,16 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             size, codes = np.array([len(w) for w in codes]), np.concatenate(codes)
             if not codes.size:
                 words, uses = words[:0], uses[:0]
-            place = pd.Index(_grams(words, codes, size, np.zeros(len(size), bool))[0])
+            # Sorted here, as a hash table would take several times the room.
+            known = _grams(words, codes, size, np.zeros(len(size), bool))[0]
+            order = np.argsort(known)
+            known, costs = known[order], costs[order]
+            del order
             base, at = np.log10((uses + 1) / (n + v + 1)), 0
             for rows, grams, tokens in _run_on(words, codes, size):
                 # A token's probability is that of its bytes; the last token of each text is its end.
-                chance = 10 ** np.add.reduceat(costs[place.get_indexer(grams)], tokens, dtype=float)
+                asked, back = np.unique(grams, return_inverse=True)
+                chance = 10 ** np.add.reduceat(costs[np.searchsorted(known, asked)][back], tokens, dtype=float)
                 found, token = np.zeros((rows.stop - rows.start, 4)), 0
                 for i, k in enumerate(size[rows].tolist()):
                     w = codes[at : at + k]
