@@ -34,7 +34,7 @@ ORDER = 6
 SHORT = 3
 BUCKETS = 1024
 #: Running text is worked on in slices of about so many words, which bounds memory.
-SLICE_WORDS = 1 << 18
+SLICE_WORDS = 1 << 16
 #: A chunk has texts of about so many bytes at most, or one longer text.
 CHUNK_BYTES = 1 << 25
 #: How much likelier than a new word an escape from the text so far is.
@@ -103,22 +103,22 @@ def _tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _grams(words: pa.Array, codes: np.ndarray, sizes: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct grams of all texts by bucket, their uses in training texts, and the buckets' offsets."""
-    keys, counts, waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    keys, counts, waiting = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], 0
     for texts, grams, tokens in _run_on(words, codes, sizes):
         learned = np.repeat(np.repeat(train[texts], sizes[texts] + 1), np.diff(tokens, append=len(grams)))
         for part, weight in ((grams[learned], 1), (grams[~learned], 0)):
             found, n = np.unique(part, return_counts=True)
             keys.append(found)
-            counts.append(n * weight)
+            counts.append((n * weight).astype(np.int32))
             waiting += len(found)
-        if waiting > max(SLICE_WORDS, len(keys[0])):
+        if waiting > max(1 << 20, len(keys[0]) // 2):
             # Most grams repeat: summing them up as they come keeps few copies.
             key, count = _tally(np.concatenate(keys), np.concatenate(counts))
             keys, counts, waiting = [key], [count], 0
     key, count = _tally(np.concatenate(keys), np.concatenate(counts))
     bucket = (mix((key >> np.uint64(8)) & np.uint64((1 << (8 * SHORT)) - 1)) % np.uint64(BUCKETS)).astype(np.uint16)
     order = np.argsort(bucket, kind="stable")
-    return key[order], count[order], np.append(0, np.cumsum(np.bincount(bucket, minlength=BUCKETS)))
+    return key[order], count[order].astype(np.int64), np.append(0, np.cumsum(np.bincount(bucket, minlength=BUCKETS)))
 
 
 def _pack(numbers: np.ndarray) -> bytes:
@@ -164,15 +164,17 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes.append(words)
             firsts.append((known, _gather(data, begins[first], length)))
             sizes.append(np.diff(bounds))
-        words, size = np.concatenate(hashes), np.concatenate(sizes)
+        size = np.concatenate(sizes)
         train = ~batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
-        known, number, n = np.unique(words, return_inverse=True, return_counts=True)
+        known, where = np.unique(np.concatenate([k for k, _ in firsts]), return_index=True)
+        number = np.concatenate([np.searchsorted(known, w).astype(np.int32) for w in hashes])
+        del hashes
+        n = np.bincount(number, minlength=len(known))
         # Frequent words get small numbers, which take less room.
-        rank = np.empty(len(known), np.int64)
+        rank = np.empty(len(known), np.int32)
         rank[np.argsort(-n, kind="stable")] = np.arange(len(known))
         number = rank[number]
         uses = np.bincount(number[np.repeat(train, size)], minlength=len(known))
-        seen, where = np.unique(np.concatenate([k for k, _ in firsts]), return_index=True)
         spelled = pa.concat_arrays([w for _, w in firsts]).take(pa.array(where[np.argsort(rank)])).cast(pa.binary())
         none = lambda k, kind: pa.nulls(k, kind)
         k = len(known)
@@ -180,7 +182,7 @@ def _code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(np.full(k, chunk)), pa.array(np.zeros(k, np.int64)), pa.array(np.arange(k)), spelled, pa.array(uses),
              none(k, pa.int64()), none(k, pa.bool_()), none(k, pa.binary())], names)
         cuts, codes = np.append(0, np.cumsum(size)), number.astype("<i4")
-        del words, hashes, firsts, number
+        del words, firsts, number
         k = batch.num_rows
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(k, chunk)), pa.array(np.ones(k, np.int64)), pa.array(np.arange(k)), none(k, pa.binary()), none(k, pa.int64()),
