@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import failure_paths as FP
 from ..operators import history as H
 from ..operators import insights as D
 from ..operators import kpis as K
+from ..operators import percentiles as P
 from ..operators import reports as R
 from ..sources import snapshots as X
 from ..sources.sinks import append_new, write_version
@@ -166,3 +168,16 @@ def kitchen_peak_load(spark: SparkSession, root: str) -> DataFrame:
 def delivery_time_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Estimates for the last month's orders from those completed before it."""
     return D.delivery_time_estimate(load(spark, root, "historial_estados"), load(spark, root, "pedidos"), ESTIMATE_FROM)
+
+
+def duration_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and slowest times per state, by store and day, by store and
+    overall. The daily summaries are stored first; all rows come from them."""
+    summaries = P.daily_summaries(load(spark, root, "historial_estados"), load(spark, root, "pedidos"))
+    base = f"{X.shared_dir(spark)}/comanda/summaries/{X.safe_name(root)}"
+    return P.percentiles(spark.read.parquet(write_version(summaries, base, "duraciones")))
+
+
+def paths_to_failure(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of states that failed orders share, and how often they fail."""
+    return FP.paths_to_failure(load(spark, root, "historial_estados"))

@@ -14,6 +14,7 @@ from ..operators.lifecycle import close_replayed
 from ..sources import snapshots as X
 from ..sources.sinks import current_version, write_version
 from ..sources.tables import SCHEMAS, load
+from ..streaming import answers as SA
 from ..streaming import lifecycle as SL
 from ..streaming import queue as SQ
 from ..streaming import routing as SR
@@ -21,6 +22,8 @@ from ..streaming import status as SS
 from ..streaming.common import path_exists, run_until_idle, table_stream
 
 ROUTED_COLUMNS = ["event_id", "ts", "route", "pedido_id", "local_id", "detail_type", "status", "empleado_id"]
+ACTION_SCHEMA = "event_id string, ts timestamp, pedido_id string, detail_type string"
+ANSWER_SCHEMA = "event_id string, hora_inicio timestamp, estado_id string, estado string"
 
 
 def _base(spark: SparkSession, job: str, root: str) -> str:
@@ -34,7 +37,7 @@ def _source(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -76,3 +79,18 @@ def lifecycle_stream(spark: SparkSession, root: str) -> DataFrame:
     run_until_idle(writer, f"{base}/checkpoint")
     rows = _read(spark, f"{base}/table", SL.OUTPUT_SCHEMA)
     return close_replayed(rows)
+
+
+def answered_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Staff and customer actions with the state change that each one caused.
+
+    Routing gives each event once; the table it fills is then read as a stream
+    of actions, next to the stream of state changes.
+    """
+    base = _base(spark, "answers", root)
+    run_until_idle(SR.route_stream(_source(spark, root, "eventos"), f"{base}/routed"), f"{base}/routing")
+    routed = f"{base}/routed/route=callback"
+    actions = table_stream(spark, f"{routed}/lote=*", ACTION_SCHEMA)
+    matches = SA.possible_answers(actions, _source(spark, root, "historial_estados"))
+    run_until_idle(matches.writeStream.format("parquet").option("path", f"{base}/answers"), f"{base}/matching")
+    return SA.answered_actions(_read(spark, routed, ACTION_SCHEMA), _read(spark, f"{base}/answers", ANSWER_SCHEMA))

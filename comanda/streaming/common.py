@@ -14,7 +14,7 @@ __all__ = ["append_batch", "first_copies", "path_exists", "run_until_idle", "tab
 def table_stream(
     spark: SparkSession,
     folder: str,
-    schema: T.StructType,
+    schema: T.StructType | str,
     glob: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
@@ -47,7 +47,9 @@ def append_batch(rows: DataFrame, sink: str, batch_id: int, key: str, partition_
     """Append a micro-batch to ``sink`` under its number ``lote``, leaving out
     rows that the same batch has written before it was replayed."""
     if path_exists(rows.sparkSession, sink):
-        written = rows.sparkSession.read.parquet(sink).where(F.col("lote") == batch_id).select(key)
+        # The schema is given, for a table that got only empty batches has no file to take it from.
+        columns = T.StructType([rows.schema[key], T.StructField("lote", T.LongType())])
+        written = rows.sparkSession.read.schema(columns).parquet(sink).where(F.col("lote") == batch_id).select(key)
         rows = rows.join(written, key, "left_anti")
     rows.withColumn("lote", F.lit(batch_id)).write.mode("append").partitionBy(*(partition_by or []), "lote").parquet(sink)
 

@@ -14,13 +14,15 @@ from comanda.operators import events as E
 from comanda.operators import history as H
 from comanda.operators import lifecycle as L
 from comanda.sources.tables import SCHEMAS, load
+from comanda.plans import streams as P
+from comanda.streaming import answers as SA
 from comanda.streaming import lifecycle as SL
 from comanda.streaming import queue as SQ
 from comanda.streaming import routing as SR
 from comanda.streaming import status as SS
 from comanda.streaming.common import run_until_idle, table_stream
 
-from .oracle import normalize
+from .oracle import assert_same, normalize
 from .test_lifecycle import EV, T0, _events
 
 
@@ -117,3 +119,25 @@ def test_lifecycle_stream_equals_replay(spark, scratch_dir):
     cols = ["pedido_id", "seq", "estado", "hora_inicio", "hora_fin", "empleado", "retry_count", "causa"]
     assert normalize(got.select(*cols).collect()) == normalize(want.select(*cols).collect())
     assert T0 <= min(r.hora_inicio for r in got.collect())
+
+
+def test_answered_actions_grow_with_their_tables(spark, sf001, odd, scratch_dir):
+    for name, root in (("a", sf001), ("b", odd)):
+        if not os.path.isdir(root):
+            continue
+        assert_same(P.answered_actions(spark, root), root, SA.ANSWERED_ACTIONS_SQL)
+        # The tables arrive in parts, the history's first part before its actions; each run resumes the last one.
+        parts, data = os.path.join(scratch_dir, name), {t: load(spark, root, t) for t in ("eventos", "historial_estados")}
+        for t, c, at in (("historial_estados", "hora_inicio", "2025-10-01"), ("eventos", "llegada", "2025-09-01"), (None, None, None)):
+            if t:
+                data[t].where(F.col(c) < at).repartition(3).write.mode("append").parquet(f"{parts}/{t}.parquet")
+                other = ({"eventos", "historial_estados"} - {t}).pop()
+                if not os.path.isdir(f"{parts}/{other}.parquet"):
+                    data[other].limit(0).write.parquet(f"{parts}/{other}.parquet")
+            else:
+                data["historial_estados"].where("hora_inicio >= '2025-10-01'").write.mode("append").parquet(f"{parts}/historial_estados.parquet")
+                data["eventos"].where("llegada >= '2025-09-01'").write.mode("append").parquet(f"{parts}/eventos.parquet")
+            P.answered_actions(spark, parts)
+        got = P.answered_actions(spark, parts)
+        assert_same(got, root, SA.ANSWERED_ACTIONS_SQL)
+        assert got.where("estado_id is null").count() and got.where("estado_id is not null").count()
