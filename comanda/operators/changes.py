@@ -151,26 +151,20 @@ def _user_index(users: DataFrame) -> DataFrame:
 def user_patches(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> DataFrame:
     """Decide profile edits (name, password, role) and list the fields that
     really change, in the order nombre, contrasena, role."""
-    req = with_token_state(requests.where(F.col("ruta") == "users/me:put"), tokens).withColumn(
-        "_v", J.parse("cuerpo")
-    )
     b = F.col("_v")
-    obj = J.is_object(b)
-    target = normalize_email(F.coalesce(F.when(obj, J.text_value(b, "target")), F.col("_caller")))
     nombre = strip_ws(J.string_value(b, "nombre"))
-    pw = J.string_value(b, "contrasena")
-    role = J.string_value(b, "role")
-    req = req.select(
+    # Fields are read before the joins, so no join moves whole bodies.
+    fields = requests.where(F.col("ruta") == "users/me:put").withColumn("_v", J.parse("cuerpo")).select(
         "peticion_id",
         "seq",
-        "resultado",
-        "_caller",
-        "_caller_rol",
-        target.alias("_key"),
+        "ts",
+        "authorization",
+        F.when(J.is_object(b), J.text_value(b, "target")).alias("_named"),
         F.when(F.coalesce(nombre != "", F.lit(False)), nombre).alias("_new_nombre"),
-        pw.alias("_new_pw"),
-        F.when(J.present_not_null(b, "role"), F.coalesce(role, J.text_value(b, "role"))).alias("_new_role"),
+        J.string_value(b, "contrasena").alias("_new_pw"),
+        F.when(J.present_not_null(b, "role"), J.text_value(b, "role")).alias("_new_role"),
     )
+    req = with_token_state(fields, tokens).withColumn("_key", normalize_email(F.coalesce("_named", "_caller"))).drop("ts", "authorization", "_named")
     j = req.join(_user_index(users), "_key", "left")
     is_self = F.coalesce(F.col("_key") == normalize_email("_caller"), F.lit(False))
     may_edit = is_self | _role_is(F.col("_caller_rol"), "Admin") | (
@@ -249,15 +243,10 @@ def user_rekeys(requests: DataFrame, users: DataFrame, tokens: DataFrame) -> Dat
     request (lower ``seq``) claimed it."""
     base = requests.where(F.col("ruta") == "users/me:put").withColumn("_v", J.parse("cuerpo"))
     b = F.col("_v")
-    base = base.where(J.is_object(b) & J.present(b, "correo"))
-    req = with_token_state(base, tokens)
-    req = req.select(
-        "peticion_id",
-        "seq",
-        "resultado",
-        normalize_email("_caller").alias("_key"),
-        normalize_email(J.text_value(b, "correo")).alias("nuevo"),
-    )
+    # The new email is read before the joins, so no join moves whole bodies.
+    base = base.where(J.is_object(b) & J.present(b, "correo")).select(
+        "peticion_id", "seq", "ts", "authorization", normalize_email(J.text_value(b, "correo")).alias("nuevo"))
+    req = with_token_state(base, tokens).select("peticion_id", "seq", "resultado", normalize_email("_caller").alias("_key"), "nuevo")
     index = _user_index(users).select("_key", F.lit(True).alias("_exists"))
     holders = index.select(F.col("_key").alias("nuevo"), F.lit(True).alias("_held"))
     j = req.join(index, "_key", "left").join(holders, "nuevo", "left")
@@ -309,10 +298,12 @@ def deletion_outcomes(
         "peticion_id", "seq", F.lit("empleados").alias("tabla"),
         F.array(key_text("local_id"), key_text("dni")).alias("_k"),
     )
-    me = with_token_state(requests.where(F.col("ruta") == "users/me:delete"), tokens)
-    me = me.select(
+    # The target is read before the join, so the join moves no whole bodies.
+    me = requests.where(F.col("ruta") == "users/me:delete").select(
+        "peticion_id", "seq", "ts", "authorization", F.when(J.is_object(b), J.text_value(b, "target")).alias("_named"))
+    me = with_token_state(me, tokens).select(
         "peticion_id", "seq", F.lit("usuarios").alias("tabla"),
-        F.array(normalize_email(F.coalesce(F.when(J.is_object(b), J.text_value(b, "target")), F.col("_caller")))).alias("_k"),
+        F.array(normalize_email(F.coalesce("_named", "_caller"))).alias("_k"),
     )
     req = prod.unionByName(emp).unionByName(me)
     req = req.withColumn("clave", F.array_join(F.col("_k"), "|"))

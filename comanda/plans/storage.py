@@ -71,10 +71,10 @@ def analytics_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Key-check each business table and overwrite its reloaded copy only
-    when every key is present and unique."""
+    """Key-check each business table and write a new version of its reloaded
+    copy only when every key is present and unique."""
     base = f"{X.shared_dir(spark)}/comanda/reload/{X.safe_name(root)}"
-    rows = [X.reload_table(load(spark, root, name), f"{base}/{name}", name) for name in BUSINESS_TABLES]
+    rows = [X.reload_table(load(spark, root, name), base, name) for name in BUSINESS_TABLES]
     return spark.createDataFrame(
         rows, "tabla string, filas bigint, claves_nulas bigint, claves_repetidas bigint, escritas bigint"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .sinks import append_new
+from .sinks import append_new, write_version
 from .tables import KEYS, SCHEMAS
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
@@ -388,15 +388,17 @@ def key_check(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return totals.crossJoin(repeated)
 
 
-def reload_table(df: DataFrame, path: str, name: str, keys: tuple[str, ...] | None = None) -> tuple[str, int, int, int, int]:
-    """Check every row's key, then overwrite ``path`` with the table only if
-    no key is NULL, empty or repeated.  Returns ``(tabla, filas,
-    claves_nulas, claves_repetidas, escritas)``."""
+def reload_table(df: DataFrame, base: str, name: str, keys: tuple[str, ...] | None = None) -> tuple[str, int, int, int, int]:
+    """Check every row's key, then write the table as the new version of
+    ``name`` under ``base``, only if no key is NULL, empty or repeated.  The
+    version before it stays, and stays the current one until the new one is
+    complete.  Returns ``(tabla, filas, claves_nulas, claves_repetidas,
+    escritas)``."""
     keys = keys or KEYS[name]
     stats = key_check(df, keys).collect()[0]
     ok = stats.claves_nulas == 0 and stats.claves_repetidas == 0
     if ok:
-        df.write.mode("overwrite").parquet(path)
+        write_version(df, base, name)
     return (name, int(stats.filas), int(stats.claves_nulas), int(stats.claves_repetidas), int(stats.filas) if ok else 0)
 
 

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from comanda.sources import snapshots as X
+from comanda.sources.sinks import current_version
 from comanda.sources.tables import SCHEMAS, load
 
 from .oracle import normalize
@@ -67,12 +68,14 @@ def test_jsonl_reader_keeps_exact_numbers_and_counts_corrupt_lines(spark, scratc
 
 def test_reload_refuses_repeated_keys(spark, scratch_dir):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("", 3), (None, 4), ("b", 5)], "local_id string, x int")
-    out = X.reload_table(df, os.path.join(scratch_dir, "t"), "locales")
-    assert out == ("locales", 5, 2, 1, 0)
-    assert not os.path.exists(os.path.join(scratch_dir, "t"))
-    ok = X.reload_table(df.where("local_id = 'b'"), os.path.join(scratch_dir, "t"), "locales")
-    assert ok == ("locales", 1, 0, 0, 1)
-    assert spark.read.parquet(os.path.join(scratch_dir, "t")).count() == 1
+    assert X.reload_table(df, scratch_dir, "locales") == ("locales", 5, 2, 1, 0)
+    assert current_version(spark, scratch_dir, "locales") is None
+    assert X.reload_table(df.where("local_id = 'b'"), scratch_dir, "locales") == ("locales", 1, 0, 0, 1)
+    # A reload that stopped halfway, made up here, leaves the copy before it readable.
+    os.makedirs(os.path.join(scratch_dir, "locales", "version=99991231T000000"))
+    assert current_version(spark, scratch_dir, "locales").collect() == [("b", 5)]
+    assert X.reload_table(df.where("x = 1"), scratch_dir, "locales") == ("locales", 1, 0, 0, 1)
+    assert current_version(spark, scratch_dir, "locales").collect() == [("a", 1)]
 
 
 def test_drift_lists_only_real_changes(spark, sf001, scratch_dir):
