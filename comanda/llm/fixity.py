@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from comanda.operators.ranking import running_within
 from comanda.sources.snapshots import materialize
 
 #: Bytes of an archive that one leaf covers, and ranges that a higher one covers.
@@ -20,7 +21,7 @@ FANOUT = 16
 
 
 def archive_records(pages: DataFrame, archive: Column, id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> DataFrame:
-    """Pages as WARC response records ``(archive, offset, length, record)``, in the order of their ids.
+    """Pages as WARC response records ``(archive, id, length, record)``.
 
     Null URLs and bodies count as empty.
     """
@@ -31,20 +32,24 @@ def archive_records(pages: DataFrame, archive: Column, id_col: str = "page_id",
         F.lit("\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
     record = F.concat(head.cast("binary"), body, F.lit("\r\n\r\n").cast("binary"))
     rows = pages.select(archive.alias("archive"), F.col(id_col).alias("id"), record.alias("record"))
-    rows = rows.withColumn("length", F.octet_length("record").cast("long"))
-    before = Window.partitionBy("archive").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.select("archive", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"), "length", "record")
+    return rows.select("archive", "id", F.octet_length("record").cast("long").alias("length"), "record")
 
 
-def record_digests(records: DataFrame) -> DataFrame:
-    """``(archive, offset, length, digest)`` of ``records(archive, offset, length, record)``.
+def digest(record: Column | str) -> Column:
+    """A record's digest; a null record has that of no bytes."""
+    record = F.col(record) if isinstance(record, str) else record
+    return F.sha2(F.coalesce(record.cast("binary"), F.lit("").cast("binary")), 256)
 
-    A null record has the digest of no bytes. Rows without an archive or offset
-    can't be placed and are left out.
+
+def with_offsets(records: DataFrame) -> DataFrame:
+    """Records with the ``offset`` at which each begins if an archive's records
+    follow each other in the order of their ids.
+
+    Digest records first and leave their bytes behind: all rows are sorted here.
+    An archive that holds most records is worked on by many tasks.
     """
-    digest = F.sha2(F.coalesce(F.col("record").cast("binary"), F.lit("").cast("binary")), 256)
-    return records.where("archive is not null and offset is not null").select(
-        "archive", F.col("offset").cast("long").alias("offset"), F.col("length").cast("long").alias("length"), digest.alias("digest"))
+    ends = running_within(records, ["archive"], ["id", *(c for c in records.columns if c not in ("archive", "id"))], {"offset": (F.col("length"), "sum")})
+    return ends.withColumn("offset", F.col("offset") - F.col("length"))
 
 
 def _above(nodes: DataFrame, place: Column, content: Column) -> DataFrame:
@@ -64,15 +69,19 @@ def merkle_levels(digests: DataFrame, height: int) -> list[DataFrame]:
 
 
 def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Records in which two replicas differ, given as ``(archive, offset, length, record)``.
+    """Records in which two replicas differ, given as ``(archive, offset, length, digest)``.
 
     Returns ``archive``, ``offset``, ``length`` and ``digest`` in the first
     replica and ``other_length`` and ``other_digest`` in the second, and
     ``problem``: ``changed``, ``missing`` (not in the second) or ``extra`` (only
     there). Repeated rows with one place are compared one by one in the order of
-    their digests. Empty replicas are allowed; other columns are ignored.
+    their digests. Empty replicas are allowed; other columns are ignored. Rows
+    without an archive or offset can't be placed and are left out.
     """
-    sides = [materialize(record_digests(r), "record_digests") for r in (first, second)]
+    sides = [
+        materialize(r.where("archive is not null and offset is not null").select(
+            "archive", F.col("offset").cast("long").alias("offset"), F.col("length").cast("long").alias("length"), "digest"), "record_digests")
+        for r in (first, second)]
     end = max(s.agg(F.coalesce(F.max("offset"), F.lit(0))).first()[0] for s in sides)
     height = 0
     while end // SPAN >= FANOUT**height:
