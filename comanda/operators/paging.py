@@ -163,11 +163,23 @@ def page_totals(requests: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _page_positions(req: DataFrame) -> DataFrame:
+def _page_rows(req: DataFrame, ranked: DataFrame, filters: list[str], columns: list[str], kept: tuple[str, ...] = ("peticion_id",)) -> DataFrame:
+    """Each request's ``kept`` columns with the rows of its page: ``ranked`` rows
+    with the same ``filters`` and a position ``_pos`` on the page.
+
+    A page that many requests ask for is looked up once. It has at most
+    ``MAX_PAGE_SIZE`` rows, and they meet the requests as one array.
+    """
     start = F.try_multiply(F.col("page"), F.col("size").cast("bigint"))
-    return req.withColumn(
-        "_pos", F.explode(F.sequence(start, F.try_add(start, F.col("size").cast("bigint") - F.lit(1))))
-    )
+    last = F.try_add(start, F.col("size").cast("bigint") - F.lit(1))
+    keys = [*filters, "page", "size"]
+    pages = req.select(*keys).distinct().select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], F.explode(F.sequence(start, last)).alias("_at"))
+    same = [F.col("_at") == F.col("_pos")] + [F.col(f"_of_{k}").eqNullSafe(F.col(k)) for k in filters]
+    found = pages.join(ranked, same).groupBy(*[f"_of_{k}" for k in keys]).agg(
+        F.collect_list(F.struct(F.col("_pos").alias("posicion"), *columns)).alias("_rows"))
+    asked = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return req.join(found, asked).select(*kept, F.explode("_rows").alias("_row")).select(*kept, "_row.*")
 
 
 def product_list_page(requests: DataFrame, products: DataFrame) -> DataFrame:
@@ -189,22 +201,9 @@ def product_list_page(requests: DataFrame, products: DataFrame) -> DataFrame:
         ).alias("_s"),
     ).select("local_id", "producto_id", "nombre", "precio", F.col("_s.k").alias("_kind"), F.col("_s.c").alias("_cat"))
     ranked = position_within(kinds, ["local_id", "_kind", "_cat"], ["producto_id"])
-    wanted = _page_positions(req).select(
-        "peticion_id",
-        "local_id",
-        F.when(F.col("categoria").isNull(), 0).otherwise(1).alias("_kind"),
-        F.col("categoria").alias("_cat"),
-        "_pos",
-    )
-    keys = ["local_id", "_kind", "_pos"]
-    cond = [wanted[k] == ranked[k] for k in keys] + [wanted["_cat"].eqNullSafe(ranked["_cat"])]
-    return wanted.join(ranked, cond).select(
-        wanted["peticion_id"],
-        ranked["producto_id"],
-        ranked["_pos"].alias("posicion"),
-        ranked["nombre"],
-        ranked["precio"],
-    )
+    wanted = req.withColumnRenamed("categoria", "_cat").withColumn("_kind", F.when(F.col("_cat").isNull(), 0).otherwise(1))
+    rows = _page_rows(wanted, ranked, ["local_id", "_kind", "_cat"], ["producto_id", "nombre", "precio"])
+    return rows.select("peticion_id", "producto_id", "posicion", "nombre", "precio")
 
 
 def employee_list_page(requests: DataFrame, employees: DataFrame) -> DataFrame:
@@ -237,17 +236,11 @@ def employee_list_page(requests: DataFrame, employees: DataFrame) -> DataFrame:
     ranked = position_within(shapes, ["_k", "_fl", "_fr"], ["local_id", "dni"])
     totals = shapes.groupBy("_k", "_fl", "_fr").agg(F.count(F.lit(1)).alias("total_elements"))
     shape = (F.when(F.col("_fl").isNull(), 0).otherwise(1) + F.when(F.col("_fr").isNull(), 0).otherwise(2))
-    wanted = _page_positions(req.withColumn("_k", shape))
-    keys = ["_k", "_pos"]
-    cond = [wanted[k] == ranked[k] for k in keys] + [wanted[c].eqNullSafe(ranked[c]) for c in ("_fl", "_fr")]
-    page = wanted.join(ranked, cond).select(
-        wanted["peticion_id"], ranked["local_id"], ranked["dni"], ranked["_pos"].alias("posicion"),
-        wanted["_k"], wanted["_fl"], wanted["_fr"],
-    )
-    tcond = [page["_k"] == totals["_k"]] + [page[c].eqNullSafe(totals[c]) for c in ("_fl", "_fr")]
-    return page.join(totals, tcond).select(
-        "peticion_id", "local_id", "dni", "posicion", F.col("total_elements").cast("bigint")
-    )
+    filters = ["_k", "_fl", "_fr"]
+    totals = totals.select(*[F.col(c).alias(f"_t{c}") for c in filters], "total_elements")
+    wanted = req.withColumn("_k", shape).join(totals, [F.col(c).eqNullSafe(F.col(f"_t{c}")) for c in filters])
+    rows = _page_rows(wanted, ranked, filters, ["local_id", "dni"], ("peticion_id", "total_elements"))
+    return rows.select("peticion_id", "local_id", "dni", "posicion", F.col("total_elements").cast("bigint"))
 
 
 # Reference SQL, over tables registered under their own names.
