@@ -51,3 +51,17 @@ def test_no_vectors(spark):
     rows = spark.createDataFrame([(1, None), (None, [1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in linked_vectors(rows).collect()] == [(1, 0, 1, True)]
     assert linked_vectors(rows.limit(0)).collect() == []
+
+
+def test_shuffled_data_does_not_grow_with_the_number_of_lists(spark):
+    x = np.random.default_rng(6).normal(size=(4000, 64)).astype(np.float32)
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        found = disk.getAllFiles()
+        return {found.apply(i).getPath(): found.apply(i).length() for i in range(found.size())}
+
+    before = files()
+    assert linked_vectors(docs).count() == len(x)
+    assert sum(size for path, size in files().items() if path not in before) < 10 * x.nbytes
