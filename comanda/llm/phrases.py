@@ -29,6 +29,8 @@ RANGE_BYTES = 1 << 24
 SAMPLE_BYTES = 1 << 24
 #: Bits that tell frequent sequences from others, at most.
 MAX_BITS = 1 << 27
+#: 32-bit words of that table that are filled and sent in one piece.
+PIECE = 1 << 14
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -229,10 +231,21 @@ def _frequent_bits(counted: DataFrame, length: int) -> np.ndarray:
                 at = np.flatnonzero(np.r_[True, cell[1:] >> 5 != cell[:-1] >> 5])
                 yield pa.RecordBatch.from_pydict({"at": cell[at] >> 5, "bits": np.bitwise_or.reduceat(np.int64(1) << (cell & 31), at)})
 
-    found = rows.select("lang", "path").mapInArrow(mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
-    out = np.zeros(bits // 32, "<u4")
-    out[found["at"].to_numpy(int)] = found["bits"].to_numpy(np.int64)
-    return out.view(np.uint8)
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = {}
+        for b in batches:
+            at, marks = b.column("at").to_numpy(), b.column("bits").to_numpy().astype("<u4")
+            for piece in np.unique(at // PIECE).tolist():
+                here = at // PIECE == piece
+                np.bitwise_or.at(pieces.setdefault(piece, np.zeros(PIECE, "<u4")), at[here] % PIECE, marks[here])
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(list(pieces), pa.int64()), "bits": pa.array([p.tobytes() for p in pieces.values()], pa.binary())})
+
+    # Only the finished table is collected: it is far smaller than a row for each of its words.
+    marked = rows.select("lang", "path").mapInArrow(mark, "at long, bits long")
+    out = np.zeros(-(-bits // 32 // PIECE) * PIECE, "<u4")
+    for piece, filled in marked.repartition(F.floor(F.col("at") / PIECE)).mapInArrow(fill, "piece long, bits binary").collect():
+        out[piece * PIECE : (piece + 1) * PIECE] = np.frombuffer(filled, "<u4")
+    return out[: bits // 32].view(np.uint8)
 
 
 def _range_cuts(rows: DataFrame, size: int, depth: int) -> np.ndarray:

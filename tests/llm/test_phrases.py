@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import comanda.llm.phrases as module
 from comanda.llm.phrases import collocations, fold_arcs, unfold_arcs
@@ -76,3 +79,18 @@ def test_automata_give_back_their_sequences():
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations(docs).collect() == []
+
+
+def test_frequent_sequences_reach_the_driver_as_bits(spark):
+    counted = spark.range(100_000).select(F.lit("es").alias("lang"), F.array(F.xxhash64("id"), F.col("id")).alias("path"))
+    tracemalloc.start()
+    try:
+        bits = module._frequent_bits(counted, 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * bits.nbytes + (1 << 20)
+    rows = counted.limit(1000).collect()
+    cells = module._cells(np.full(len(rows), zlib.crc32(b"es"), np.uint32), np.array([r.path for r in rows], np.int64).view(np.uint64), 8 * len(bits))
+    assert (bits[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).all()
+    assert 90_000 < np.unpackbits(bits).sum() <= 100_000
