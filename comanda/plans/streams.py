@@ -74,7 +74,7 @@ def queue_state_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lifecycle_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = _base(spark, "lifecycle", root)
+    base = _base(spark, "order_lifecycles", root)
     writer = SL.lifecycle_stream(_source(spark, root, "eventos")).format("parquet").option("path", f"{base}/table")
     run_until_idle(writer, f"{base}/checkpoint")
     rows = _read(spark, f"{base}/table", SL.OUTPUT_SCHEMA)

@@ -1,26 +1,30 @@
 """Order lifecycles tracked incrementally from the event stream.
 
-Events are grouped by order and handed to ``applyInPandasWithState``.  Each
-order's state buffers its events until the event-time watermark passes
+Orders are dealt to a fixed number of buckets by a hash of their id, and each
+bucket's events are handed to ``applyInPandasWithState`` together: a call costs
+about as much as working through a hundred events, too much for each order.
+Each order's state buffers its events until the event-time watermark passes
 them, then applies them in ``(ts, create first, event_id)`` order with the
-same transition table as the batch replay.  One event-time timer per order
-is set to the earlier of its next buffered event and its state's deadline,
-so timeouts fire even when no more events come for that order.  After a
-terminal state a short-lived tombstone keeps late callbacks from reopening
-it.  Events behind the watermark are dropped by Spark; the batch replay is
-the repair path, and ``late_arrivals`` lists them.
+same transition table as the batch replay.  An order is due at the earlier of
+its next buffered event and its state's deadline, and its bucket's event-time
+timer is set to the first order that is due, so timeouts fire even when no
+more events come.  After a terminal state a short-lived tombstone keeps late
+callbacks from reopening it.  Events behind the watermark are dropped by
+Spark; the batch replay is the repair path, and ``late_arrivals`` lists them.
 
 The per-order state is small and bounded: the current step, counters, the
 ids of consumed events (at most the useful callbacks) and the buffer of
-events not yet behind the watermark.
+events not yet behind the watermark.  A bucket's states are compressed.
 """
 
 from __future__ import annotations
 
 import json
 import sys
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -47,10 +51,9 @@ OUTPUT_SCHEMA = (
     "pedido_id string, seq int, estado_id string, estado string, hora_inicio timestamp, empleado string,"
     " local_id string, retry_count int, causa string, event_id string, marcador boolean"
 )
-STATE_SCHEMA = (
-    "started boolean, local_id string, estado string, entered long, retries int, done boolean,"
-    " seq int, consumed string, pending string"
-)
+STATE_SCHEMA = "orders binary"
+#: Groups of orders that share a state; a checkpoint is only valid for the number it began with.
+BUCKETS = 1024
 EVENT_COLUMNS = ["pedido_id", "ts", "event_id", "kind", "status", "actor", "local_id"]
 
 
@@ -69,48 +72,35 @@ def lifecycle_events(events: DataFrame, lateness: str) -> DataFrame:
     )
 
 
-def _us(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
 class _Run:
     """One order's run: the same rules as the batch fold, one event at a time."""
 
-    def __init__(self, pedido_id: str, saved: tuple | None, timeout_s: int, max_retries: int):
+    def __init__(self, pedido_id: str, saved: list | None, timeout_s: int, max_retries: int, out: list[tuple]):
         self.pedido_id = pedido_id
         self.timeout_us = timeout_s * 1_000_000
         self.max_retries = max_retries
         if saved:
             (self.started, self.local_id, self.estado, self.entered, self.retries, self.done,
-             self.seq, consumed, pending) = saved
-            self.consumed = set(json.loads(consumed))
-            self.pending = json.loads(pending)
+             self.seq, consumed, self.pending) = saved
+            self.consumed = set(consumed)
         else:
             self.started, self.local_id, self.estado, self.entered = False, None, None, 0
             self.retries, self.done, self.seq = 0, False, 0
             self.consumed, self.pending = set(), []
-        self.out: list[dict] = []
+        self.known = self.consumed.union(p[2] for p in self.pending)
+        self.out = out
 
-    def add(self, row) -> None:
-        if row["event_id"] in self.consumed or any(p[2] == row["event_id"] for p in self.pending):
-            return
-        self.pending.append([_us(row["ts"]), int(row["kind"]), row["event_id"], row["status"], row["actor"], row["local_id"]])
+    def add(self, event: tuple) -> None:
+        """Buffer an event ``(ts, kind, event_id, status, actor, local_id)`` unless it is known."""
+        if event[2] not in self.known:
+            self.known.add(event[2])
+            self.pending.append(event)
 
     def _emit(self, estado, at_us, actor, causa=None, event_id=None, marker=False) -> None:
         self.seq += 1
-        self.out.append({
-            "pedido_id": self.pedido_id,
-            "seq": self.seq,
-            "estado_id": f"{self.seq:04d}",
-            "estado": estado,
-            "hora_inicio": pd.Timestamp(at_us * 1000, unit="ns"),
-            "empleado": actor,
-            "local_id": self.local_id,
-            "retry_count": self.retries,
-            "causa": causa,
-            "event_id": event_id,
-            "marcador": marker,
-        })
+        self.out.append((
+            self.pedido_id, self.seq, f"{self.seq:04d}", estado, at_us, actor, self.local_id, self.retries, causa, event_id, marker,
+        ))
 
     def _fail_by_timeout(self) -> None:
         self._emit(FAILED, self.entered + self.timeout_us, SYSTEM_ACTOR, "timeout")
@@ -160,35 +150,64 @@ class _Run:
             times.append(self.entered + self.timeout_us)
         return min(times) if times else None
 
-    def saved(self) -> tuple:
-        return (
+    def saved(self) -> list:
+        return [
             self.started, self.local_id, self.estado, self.entered, self.retries, self.done,
-            self.seq, json.dumps(sorted(self.consumed)), json.dumps(self.pending),
-        )
+            self.seq, sorted(self.consumed), self.pending,
+        ]
+
+
+def _events(pdf: pd.DataFrame) -> Iterator[tuple]:
+    """``(pedido_id, event)`` of each row, times in microseconds."""
+    times = pdf["ts"].to_numpy("datetime64[us]").astype(np.int64).tolist()
+    rest = (pdf[c].tolist() for c in ("kind", "event_id", "status", "actor", "local_id"))
+    return zip(pdf["pedido_id"].tolist(), zip(times, *rest))
+
+
+def _history(rows: list[tuple]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(",")])
+    out["hora_inicio"] = (out["hora_inicio"].to_numpy(np.int64) * 1000).astype("datetime64[ns]")
+    return out
 
 
 def track_orders(timeout_s: int = DEFAULT_TIMEOUT_S, max_retries: int = DEFAULT_MAX_RETRIES, tombstone_s: int = 3600):
-    """The state function for ``applyInPandasWithState``."""
+    """The state function for ``applyInPandasWithState``, for a bucket of orders."""
 
     def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        run = _Run(key[0], state.get if state.exists else None, timeout_s, max_retries)
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
-                run.add(row)
+        # Of each order: when it is due, in milliseconds, and its run.
+        orders = {k: (due, saved) for k, due, saved in json.loads(zlib.decompress(state.get[0]))} if state.exists else {}
         wm_ms = state.getCurrentWatermarkMs()
-        run.advance(wm_ms * 1000)
-        timer = run.next_timer_us()
-        # Callbacks of an order that never started leave nothing to remember.
-        if timer is None and (not run.started or (run.done and state.hasTimedOut)):
-            if state.exists:
-                state.remove()
-        else:
-            if timer is None:
-                timer = run.entered + tombstone_s * 1_000_000
-            state.update(run.saved())
-            state.setTimeoutTimestamp(max(timer // 1000, wm_ms + 1))
-        if run.out:
-            yield pd.DataFrame(run.out)
+        out: list[tuple] = []
+        runs: dict[str, _Run] = {}
+
+        def run_of(pedido_id: str) -> _Run:
+            if pedido_id not in runs:
+                runs[pedido_id] = _Run(pedido_id, orders[pedido_id][1] if pedido_id in orders else None, timeout_s, max_retries, out)
+            return runs[pedido_id]
+
+        for pdf in batches:
+            for pedido_id, event in _events(pdf):
+                run_of(pedido_id).add(event)
+        timed_out = {k for k, (due, _) in orders.items() if due < wm_ms and k not in runs}
+        for pedido_id in timed_out:
+            run_of(pedido_id)
+        for pedido_id, run in runs.items():
+            run.advance(wm_ms * 1000)
+            timer = run.next_timer_us()
+            # Callbacks of an order that never started leave nothing to remember.
+            if timer is None and (not run.started or (run.done and pedido_id in timed_out)):
+                orders.pop(pedido_id, None)
+            else:
+                if timer is None:
+                    timer = run.entered + tombstone_s * 1_000_000
+                orders[pedido_id] = (max(timer // 1000, wm_ms + 1), run.saved())
+        if orders:
+            state.update((zlib.compress(json.dumps([(k, *v) for k, v in orders.items()]).encode(), 1),))
+            state.setTimeoutTimestamp(max(min(due for due, _ in orders.values()), wm_ms + 1))
+        elif state.exists:
+            state.remove()
+        if out:
+            yield _history(out)
 
     return track
 
@@ -196,7 +215,8 @@ def track_orders(timeout_s: int = DEFAULT_TIMEOUT_S, max_retries: int = DEFAULT_
 def lifecycle_stream(events: DataFrame, lateness: str = "10 minutes", timeout_s: int = DEFAULT_TIMEOUT_S, max_retries: int = DEFAULT_MAX_RETRIES):
     """The stream writer appending history rows as orders move; start it
     with a sink, a checkpoint location and a trigger."""
-    rows = lifecycle_events(events, lateness).groupBy("pedido_id").applyInPandasWithState(
+    bucket = F.pmod(F.xxhash64("pedido_id"), F.lit(BUCKETS))
+    rows = lifecycle_events(events, lateness).withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
         track_orders(timeout_s, max_retries),
         OUTPUT_SCHEMA,
         STATE_SCHEMA,

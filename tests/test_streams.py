@@ -141,3 +141,15 @@ def test_answered_actions_grow_with_their_tables(spark, sf001, odd, scratch_dir)
         got = P.answered_actions(spark, parts)
         assert_same(got, root, SA.ANSWERED_ACTIONS_SQL)
         assert got.where("estado_id is null").count() and got.where("estado_id is not null").count()
+
+
+def test_lifecycle_state_is_shared_by_buckets_of_orders(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(SL, "BUCKETS", 8)
+    rows = [r for k in range(200) for r in _events(f"b{k}", [("A", 60)], prefix=f"b{k}-")]
+    src = os.path.join(scratch_dir, "src")
+    spark.createDataFrame(rows, EV).write.parquet(src)
+    writer = SL.lifecycle_stream(table_stream(spark, src, SCHEMAS["eventos"])).format("parquet").option("path", os.path.join(scratch_dir, "hist"))
+    query = writer.option("checkpointLocation", os.path.join(scratch_dir, "ck")).trigger(availableNow=True).start()
+    query.awaitTermination()
+    states = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert 0 < max(states) <= 8
