@@ -1,8 +1,8 @@
 """Order lifecycles tracked incrementally from the event stream.
 
 Orders are dealt to a fixed number of buckets by a hash of their id, and each
-bucket's events are handed to ``applyInPandasWithState`` together: a call costs
-about as much as working through a hundred events, too much for each order.
+bucket's events are handed to ``applyInPandasWithState`` together, as a call for
+each order would cost more than working through its few events.
 Each order's state buffers its events until the event-time watermark passes
 them, then applies them in ``(ts, create first, event_id)`` order with the
 same transition table as the batch replay.  An order is due at the earlier of
