@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from comanda.llm.language_model import ORDER, _grams, build_trie, byte_costs, followers, score_texts
+from comanda.llm.language_model import BUCKETS, ORDER, _code, _grams, build_trie, byte_costs, followers, score_texts
 from comanda.llm.line_quality import learn_quality, marginals, score_quality
 from comanda.llm.toxicity import DRIFT, learn_toxicity, score_toxicity, segments
 
@@ -90,6 +90,28 @@ def test_next_bytes_sum_to_one():
         assert math.isclose((10 ** byte_costs(trie, all_next)).sum(), 1)
 
 
+def test_grams_are_those_of_the_running_text():
+    rng = random.Random(6)
+    words = sorted({"".join(rng.choices("abc", k=rng.choice([1, 1, 2, 3, 5, 6, 7, 12]))).encode() for _ in range(60)})
+    texts = [[rng.randrange(len(words)) for _ in range(rng.choice([0, 1, 2, 3, 40]))] for _ in range(50)]
+    train = np.array([i % 3 > 0 for i in range(50)])
+    grams, uses, _ = _grams(pa.array(words, pa.binary()), np.array(sum(texts, [])), np.array([len(t) for t in texts]), train)
+    expected = Counter()
+    for text, learned in zip(texts, train):
+        run = b" " * ORDER + b"".join(words[w] + b" " for w in text) + b" "
+        for i in range(len(run) - ORDER):
+            expected[int.from_bytes(run[i : i + ORDER + 1], "big")] += int(learned)
+    assert len(grams) == len(expected) and dict(zip(grams.tolist(), uses.tolist())) == dict(expected)
+
+
+def test_distinct_words_share_rows(spark):
+    # Words made up for this test, each used once: a row for each would cost more than all the rest.
+    rows = [(i, " ".join(f"w{i * 5000 + k}" for k in range(5000)), False) for i in range(4)]
+    docs = spark.createDataFrame(rows, "id long, text string, held_out boolean").coalesce(1)
+    coded = docs.mapInArrow(_code, "chunk long, kind long, number long, keys binary, uses long, id long, held_out boolean, words binary")
+    assert all(r["count"] <= BUCKETS for r in coded.groupBy("chunk", "kind").count().collect() if r.kind != 3)
+
+
 def test_neighbouring_words_count(spark):
     rng = random.Random(4)
     # Each word allows only few next ones.
